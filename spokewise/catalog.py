@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators import holidays as H
+from spokewise.operators import metrics as M
+from spokewise.operators import quality as Q
 from spokewise.operators import stations as S
 from spokewise.operators.conform import TripBase, read_trips_long
 from spokewise.plans import enrich as E
@@ -203,3 +205,126 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_spent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.spent_columns_report(E.enrich_base(_base(spark, data_dir), with_extras=True))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _base(spark, data_dir).quarantine()
+
+
+def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _base(spark, data_dir).clean()
+
+
+def duplicate_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.duplicate_trip_lines(_base(spark, data_dir).records())
+
+
+def late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.late_trips(_base(spark, data_dir).clean())
+
+
+def null_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _base(spark, data_dir)
+    cols = L.header_columns(base.trip_headers).select("path", "position", "conformed")
+    long = read_trips_long(base).join(F.broadcast(cols), ["path", "position"])
+    long = long.withColumn("system", L.list_files_system(F.col("path")))
+    return Q.null_token_profile(long.withColumn("column", F.col("conformed")))
+
+
+def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _base(spark, data_dir)
+    trips = base.conformed()
+    names = (
+        trips.select("system", F.col("start_station_code").alias("code"), "name")
+        .unionByName(trips.select("system", F.col("end_station_code").alias("code"), F.col("end_name").alias("name")))
+        .unionByName(S.conform_stations(base).select("system", "code", "name"))
+    )
+    return Q.station_name_variants(names)
+
+
+def station_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _base(spark, data_dir)
+    return S.station_code_conflicts(S.conform_stations(base), base.conformed())
+
+
+def unmatched_station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _base(spark, data_dir)
+    return S.unmatched_station_codes(base.conformed(), S.conform_stations(base))
+
+
+# ---------------------------------------------------------------- trip analytics
+
+
+def station_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.station_daily_activity(_base(spark, data_dir).clean())
+
+
+def station_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.station_activity_span(station_daily_activity(spark, data_dir))
+
+
+def station_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.station_rolling_week(station_daily_activity(spark, data_dir))
+
+
+def od_matrix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.od_matrix_monthly(_base(spark, data_dir).clean())
+
+
+def hourly_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.hourly_weekday_profile(_base(spark, data_dir).clean())
+
+
+def duration_stats_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.duration_stats_monthly(_base(spark, data_dir).clean())
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.approx_duration_quantiles(_base(spark, data_dir).clean())
+
+
+def approx_distinct_stations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.approx_distinct_stations_daily(_base(spark, data_dir).clean())
+
+
+def heavy_hitter_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.heavy_hitter_routes(_base(spark, data_dir).clean())
+
+
+def top_start_stations_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.top_start_stations_monthly(_base(spark, data_dir).clean())
+
+
+def top_routes_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.top_routes_yearly(_base(spark, data_dir).clean())
+
+
+def round_trip_and_midnight_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.round_trip_and_midnight_share(_base(spark, data_dir).clean())
+
+
+def daily_system_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _base(spark, data_dir)
+    return M.daily_system_totals(base.clean(), base.landing.holiday_dates, base.regions())
+
+
+def holiday_effect_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.holiday_effect_ratio(daily_system_totals(spark, data_dir))
+
+
+def holiday_proximity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spokewise.operators.sizing import sized_broadcast
+
+    base = _base(spark, data_dir)
+    reach = sized_broadcast(H.holiday_reach(base.landing.holiday_dates))
+    trips = base.clean().join(base.regions(), "system", "left").withColumn("start_dt", F.to_date("start_date"))
+    return M.holiday_proximity_profile(H.attach_holidays(trips, reach, "region", "start_dt"))
+
+
+def member_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _base(spark, data_dir)
+    riders = [c for c in ("is_member", "user_type", "member_type", "usertype", "member_casual") if c in base.extra_columns]
+    return M.member_share(base.clean(riders))

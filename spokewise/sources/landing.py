@@ -166,3 +166,8 @@ def station_records(file_lines: DataFrame, station_headers: DataFrame) -> DataFr
         ).alias("text")
     )
     return records.join(station_headers, "path").withColumn("fields", T.split_csv(F.col("text")))
+
+
+def list_files_system(path: Column, root: str = DEFAULT_ROOT) -> Column:
+    """The system folder of a landed path."""
+    return _path_parts(path, root)[0]
