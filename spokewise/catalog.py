@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators import holidays as H
+from spokewise.operators import ledger as LG
 from spokewise.operators import metrics as M
 from spokewise.operators import quality as Q
 from spokewise.operators import stations as S
 from spokewise.operators.conform import TripBase, read_trips_long
 from spokewise.plans import enrich as E
+from spokewise.sources import discovery as D
 from spokewise.sources import landing as L
 from spokewise.tables import Landing
 
@@ -328,3 +330,52 @@ def member_share(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _base(spark, data_dir)
     riders = [c for c in ("is_member", "user_type", "member_type", "usertype", "member_casual") if c in base.extra_columns]
     return M.member_share(base.clean(riders))
+
+
+# ---------------------------------------------------------------- discovery and the ledger
+
+THIS_YEAR = 2024
+
+
+def _described(t: Landing) -> DataFrame:
+    return D.describe_sources(D.discovered_urls(t.index_pages, t.profiles))
+
+
+def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Landing(spark, data_dir)
+    return D.extract_links(t.index_pages, t.profiles)
+
+
+def extract_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Landing(spark, data_dir)
+    return D.extract_listing_keys(t.index_pages, t.profiles)
+
+
+def describe_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _described(Landing(spark, data_dir))
+
+
+def filter_by_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    years = D.years_of("2020, 2022-", THIS_YEAR)
+    return D.filter_by_years(_described(Landing(spark, data_dir)), years).select("system", "url")
+
+
+def new_sources_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Landing(spark, data_dir)
+    return D.new_sources_only(_described(t), t.ledger)
+
+
+def plan_new_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Landing(spark, data_dir)
+    years = D.years_of("-", THIS_YEAR)
+    return D.plan_new_sources(_described(t), t.ledger, years, L.list_files(t.landed_files))
+
+
+def current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LG.current_ledger(Landing(spark, data_dir).ledger)
+
+
+def stale_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Landing(spark, data_dir)
+    landed = D.landed_archives(L.list_files(t.landed_files))
+    return LG.stale_ledger_entries(t.ledger, landed, _described(t))
