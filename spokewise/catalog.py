@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.operators import graph as G
 from spokewise.operators import holidays as H
 from spokewise.operators import ledger as LG
 from spokewise.operators import metrics as M
+from spokewise.operators import movement as MV
 from spokewise.operators import quality as Q
 from spokewise.operators import stations as S
 from spokewise.operators.conform import TripBase, read_trips_long
+from spokewise.operators.sizing import materialize
 from spokewise.plans import enrich as E
 from spokewise.sources import discovery as D
 from spokewise.sources import landing as L
@@ -379,3 +382,40 @@ def stale_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Landing(spark, data_dir)
     landed = D.landed_archives(L.list_files(t.landed_files))
     return LG.stale_ledger_entries(t.ledger, landed, _described(t))
+
+
+# ---------------------------------------------------------------- graphs and movement
+
+
+def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = _base(spark, data_dir).clean()
+    return G.pagerank(G.trip_nodes(clean), G.trip_edges(clean))
+
+
+def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = _base(spark, data_dir).clean()
+    return G.connected_components(G.trip_nodes(clean), G.trip_edges(clean))
+
+
+def bike_repositioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _base(spark, data_dir)
+    bikes = [c for c in MV.BIKE_COLUMNS if c in base.extra_columns]
+    return MV.bike_repositioning(base.clean(bikes))
+
+
+def trip_distance_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _base(spark, data_dir)
+    coords = [c for c in ("start_lat", "start_lng", "end_lat", "end_lng") if c in base.extra_columns]
+    return MV.trip_distance_speed(base.clean(coords), S.conform_stations(base))
+
+
+def station_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions built by merging archives in two steps: the older half, then the newer half."""
+    rows = MV.archive_station_rows(S.conform_stations(_base(spark, data_dir)))
+    rows = materialize(rows)
+    archives = sorted(r["archive_id"] for r in rows.select("archive_id").distinct().collect())
+    cut = archives[len(archives) // 2] if archives else None
+    older = rows.where(F.col("archive_id") < F.lit(cut)) if cut else rows
+    newer = rows.where(F.col("archive_id") >= F.lit(cut)) if cut else rows.limit(0)
+    history = materialize(MV.merge_station_history(None, older))
+    return MV.merge_station_history(history, newer).select(*MV.HISTORY_COLUMNS)
