@@ -20,8 +20,11 @@ from spokewise.operators import stations as S
 from spokewise.operators.conform import TripBase, read_trips_long
 from spokewise.operators.sizing import materialize
 from spokewise.plans import enrich as E
+from spokewise.plans import ingest as I
 from spokewise.sources import discovery as D
 from spokewise.sources import landing as L
+from spokewise.sources import writer as W
+from spokewise.session import work_folder
 from spokewise.tables import Landing
 
 
@@ -419,3 +422,34 @@ def station_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     newer = rows.where(F.col("archive_id") >= F.lit(cut)) if cut else rows.limit(0)
     history = materialize(MV.merge_station_history(None, older))
     return MV.merge_station_history(history, newer).select(*MV.HISTORY_COLUMNS)
+
+
+# ---------------------------------------------------------------- writing and incremental ingest
+
+
+def _write_and_read_back(spark: SparkSession, data_dir: str, max_rows: int | None = None):
+    enriched = E.enrich_base(_base(spark, data_dir), with_extras=False).select(*ENRICH_COLUMNS)
+    out = work_folder(spark, "trips-csv")
+    W.write_trips(enriched, out, "csv", max_rows_per_file=max_rows)
+    return out, W.output_schema(enriched)
+
+
+def write_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, schema = _write_and_read_back(spark, data_dir)
+    back = W.read_trips_output(spark, out, schema, "csv")
+    return back.select("system", "archive_id", "path", "line_no", "name", "name_end", "start_dt", "start_time_ratio", "next_holiday")
+
+
+def write_trips_capped(spark: SparkSession, data_dir: str, chunk_size: int = 400_000) -> DataFrame:
+    out, schema = _write_and_read_back(spark, data_dir, chunk_size)
+    return W.rows_per_file(spark, out, schema, "csv").select("system", "archive_id", "file_rows")
+
+
+def output_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.output_summary(E.enrich_base(_base(spark, data_dir), with_extras=False))
+
+
+def ingest_new_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = I.IngestRun(output=work_folder(spark, "ingest-output"), ledger=work_folder(spark, "ingest-ledger"))
+    written, _report = I.ingest_new_archives(Landing(spark, data_dir), run, "-", THIS_YEAR)
+    return written

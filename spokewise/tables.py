@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +14,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """The tables an ingest run reads, loaded lazily from one folder."""
+    """The tables an ingest run reads, loaded lazily from one folder.
+
+    ``overrides`` replaces named tables with given DataFrames, e.g. the lines of
+    a republished archive.
+    """
 
     spark: SparkSession
     data_dir: str
+    overrides: dict = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.data_dir, name)
 
+    def with_table(self, name: str, df: DataFrame) -> "Landing":
+        return replace(self, overrides={**self.overrides, name: df})
+
     @property
     def file_lines(self) -> DataFrame:
         return self.table("file_lines")
