@@ -14,6 +14,7 @@ from spokewise.operators import graph as G
 from spokewise.operators import holidays as H
 from spokewise.operators import ledger as LG
 from spokewise.operators import metrics as M
+from spokewise.operators import models as ML
 from spokewise.operators import movement as MV
 from spokewise.operators import quality as Q
 from spokewise.operators import stations as S
@@ -453,3 +454,56 @@ def ingest_new_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     run = I.IngestRun(output=work_folder(spark, "ingest-output"), ledger=work_folder(spark, "ingest-ledger"))
     written, _report = I.ingest_new_archives(Landing(spark, data_dir), run, "-", THIS_YEAR)
     return written
+
+
+# ---------------------------------------------------------------- models
+
+
+def _holidays_by_system_date(base: TripBase, dates: DataFrame) -> DataFrame:
+    """(system, dt) with next and previous holiday delays, for the given distinct dates."""
+    from spokewise.operators.sizing import sized_broadcast
+
+    reach = sized_broadcast(H.holiday_reach(base.landing.holiday_dates))
+    keyed = dates.select("system", "dt").distinct().join(base.regions(), "system", "left")
+    return H.attach_holidays(keyed, reach, "region", "dt").select("system", "dt", "next_delay", "prev_delay")
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _base(spark, data_dir)
+    daily = M.station_daily_activity(base.clean())
+    return ML.demand_forecast(daily, _holidays_by_system_date(base, daily))
+
+
+def rider_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _base(spark, data_dir)
+    riders = [c for c in ("is_member", "user_type", "member_type", "usertype", "member_casual") if c in base.extra_columns]
+    clean = base.clean(riders)
+    labeled = clean.withColumn("cls", M.rider_class({c: F.col(c) for c in riders})).withColumn("dt", F.to_date("start_date"))
+    hol = _holidays_by_system_date(base, labeled)
+    return ML.rider_class_model(labeled.join(hol, ["system", "dt"], "left"))
+
+
+def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _base(spark, data_dir)
+    own = [c for c in ("start_lat", "start_lng") if c in base.extra_columns]
+    clean = base.clean(own)
+    coords = S.conform_stations(base).select(
+        "system", "code", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
+    )
+    if len(own) == 2:
+        coords = coords.unionByName(
+            clean.select(
+                "system", F.col("start_station_code").alias("code"),
+                F.col("start_lat").try_cast("double").alias("lat"), F.col("start_lng").try_cast("double").alias("lon"),
+            )
+        )
+    coords = coords.where(F.col("code").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    profiles = ML.station_profiles(clean, coords.unionByName(
+        clean.select("system", F.col("start_station_code").alias("code"), F.lit(None).cast("double").alias("lat"),
+                     F.lit(None).cast("double").alias("lon")).where(F.col("code").isNotNull()).distinct()
+    )).na.fill(0.0, ["lat", "lon"])
+    return ML.station_clusters(profiles)
+
+
+def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ML.duration_anomalies(_base(spark, data_dir).clean())
