@@ -89,7 +89,7 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = _base(spark, data_dir)
     both = base.headers.where((F.col("role") == "trips") & F.col("has_required"))
-    lines = L.data_lines(base.landing.file_lines, both)
+    lines = L.data_lines(base.lines, both)
     raw = lines.select(
         F.explode(
             F.array(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import text as T
 from spokewise.functions.datetimes import parse_wall_clock, whole_seconds_between
-from spokewise.operators.sizing import sized_broadcast
+from spokewise.operators.sizing import sized_broadcast, spread
 from spokewise.sources import landing as L
 from spokewise.tables import Landing
 
@@ -68,17 +68,6 @@ def quarantine_reason() -> Column:
     )
 
 
-def keep_first_copy(records: DataFrame, columns: list[str]) -> DataFrame:
-    """Keep one record per (path, text): the one with the smallest line_no.
-
-    Every other column is a function of the path and the text, so the minimum
-    struct led by line_no is that record. The aggregation combines map-side.
-    """
-    payload = [c for c in columns if c not in ("path", "text", "line_no")]
-    first = records.groupBy("path", "text").agg(F.min(F.struct("line_no", *payload)).alias("r"))
-    return first.select("path", "text", *[F.col(f"r.{c}").alias(c) for c in ["line_no"] + payload])
-
-
 class TripBase:
     """Conformed trips and stations of one landing store, sharing one read plan.
 
@@ -119,9 +108,14 @@ class TripBase:
         names = sorted({r["n"] for r in rows if r["n"]} - set(CANONICAL_TRIP_NAMES))
         return names
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The landed lines, spread over the cores when the scan has few splits."""
+        return spread(self.landing.file_lines)
+
     def records(self) -> DataFrame:
         """Bound, conformed data lines of accepted trip files (internal columns kept)."""
-        return conform_fields(L.data_lines(self.landing.file_lines, self.trip_headers))
+        return conform_fields(L.data_lines(self.lines, self.trip_headers))
 
     def conformed(self, extras: list[str] | tuple[str, ...] = ()) -> DataFrame:
         """The typed trip table, one row per data line, with optional extra columns by name."""
@@ -137,18 +131,24 @@ class TripBase:
         )
 
     def clean(self, extras: list[str] | tuple[str, ...] = ()) -> DataFrame:
-        """Usable trips: parsed, time-ordered, repeated lines of a file counted once."""
-        usable = (
-            self.records()
-            .where(quarantine_reason().isNull())
-            .select(*CONFORMED_TRIP_COLUMNS, "text", *[text_field(c).alias(c) for c in extras])
+        """Usable trips: parsed, time-ordered, repeated lines of a file counted once.
+
+        Every parsed value is a function of (path, text), so repeated lines are
+        removed first, on the raw lines, with a plain combining aggregation
+        (smallest line_no per path and text); only the survivors are parsed.
+        """
+        paths = self.trip_headers.select("path")
+        firsts = (
+            self.lines.where(F.col("line_no") > 0)
+            .join(paths, "path", "left_semi")
+            .groupBy("path", "text")
+            .agg(F.min("line_no").alias("line_no"))
         )
-        columns = CONFORMED_TRIP_COLUMNS + list(extras)
-        deduped = keep_first_copy(usable, ["path", "text"] + [c for c in columns if c != "path"])
-        return deduped.select(
+        usable = conform_fields(L.data_lines(firsts, self.trip_headers)).where(quarantine_reason().isNull())
+        return usable.select(
             *CONFORMED_TRIP_COLUMNS,
             whole_seconds_between(F.col("start_date"), F.col("end_date")).alias("duration_sec"),
-            *extras,
+            *[text_field(c).alias(c) for c in extras],
         )
 
     def regions(self) -> DataFrame:
@@ -159,7 +159,7 @@ class TripBase:
 def read_trips_long(base: TripBase) -> DataFrame:
     """Raw field values of every trip file record, one row per record and header position."""
     trips = base.headers.where(F.col("role") == "trips")
-    lines = L.data_lines(base.landing.file_lines, trips)
+    lines = L.data_lines(base.lines, trips)
     return lines.select(
         "path",
         "line_no",

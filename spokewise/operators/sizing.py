@@ -18,9 +18,17 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return the read-back frame."""
+    """Write ``df`` to the shared checkpoint folder and return the read-back frame.
+
+    The frame is cached while it is checkpointed, so it is computed once (a
+    reliable checkpoint otherwise recomputes its input to write it).
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -29,3 +37,16 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     if frozen.count() <= max_rows:
         return F.broadcast(frozen)
     return frozen
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition a scan only when it has fewer splits than the cluster has cores.
+
+    Large inputs already arrive in many splits and are returned as they are;
+    a small or unsplittable file (one Parquet row group) is spread so the
+    parsing that follows runs on every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -37,16 +37,16 @@ def build_session(app: str = "spokewise", master: str | None = None, partitions:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, a test) a fresh folder is made
-    and recorded in the session, so later calls agree.
+    The cluster's setting wins. When it is absent (a local session, a test) a
+    fresh folder is made and registered as the context's checkpoint folder, so
+    later calls agree.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = tempfile.mkdtemp(prefix="spokewise-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
