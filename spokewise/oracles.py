@@ -1,9 +1,26 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result SQL can state directly.
+"""Reference SQL (DuckDB dialect) per job name, gathered from beside each job's code.
 
-Each entry is the query's name and SQL over the landed tables registered as
-views under their own names. Tests compare the Spark job with it.
+Each statement reads the landed tables registered as views under their own names.
 """
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+from spokewise.operators.ledger import CURRENT_LEDGER_SQL
+from spokewise.sources.landing import (
+    APPLY_ALIASES_SQL,
+    CLASSIFY_FILES_SQL,
+    HEADER_DIALECTS_SQL,
+    LIST_FILES_SQL,
+    NORMALIZE_COLUMNS_SQL,
+    REJECTED_ARCHIVES_SQL,
+)
+
+ORACLES: dict[str, str] = {
+    "list_files": LIST_FILES_SQL,
+    "classify_files": CLASSIFY_FILES_SQL,
+    "normalize_columns": NORMALIZE_COLUMNS_SQL,
+    "apply_aliases": APPLY_ALIASES_SQL,
+    "header_dialects": HEADER_DIALECTS_SQL,
+    "rejected_archives": REJECTED_ARCHIVES_SQL,
+    "current_ledger": CURRENT_LEDGER_SQL,
+}

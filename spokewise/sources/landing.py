@@ -171,3 +171,105 @@ def station_records(file_lines: DataFrame, station_headers: DataFrame) -> DataFr
 def list_files_system(path: Column, root: str = DEFAULT_ROOT) -> Column:
     """The system folder of a landed path."""
     return _path_parts(path, root)[0]
+
+
+# Reference SQL (DuckDB dialect) over the landed tables registered as views under
+# their own names; tests compare the jobs above with these.
+
+LIST_FILES_SQL = r"""
+SELECT path,
+       regexp_extract(path, '^/landing/([^/]+)/([^/]+)/(.*)$', 1) AS system,
+       regexp_extract(path, '^/landing/([^/]+)/([^/]+)/(.*)$', 2) AS archive_id,
+       regexp_extract(path, '^/landing/([^/]+)/([^/]+)/(.*)$', 3) AS member,
+       length,
+       modification_time
+FROM landed_files
+"""
+
+CLASSIFY_FILES_SQL = r"""
+WITH f AS (
+  SELECT path,
+         regexp_extract(path, '^/landing/([^/]+)/([^/]+)/', 1) AS system,
+         regexp_extract(path, '^/landing/([^/]+)/([^/]+)/', 2) AS archive_id,
+         lower(regexp_extract(path, '[^/]*$')) AS base
+  FROM landed_files
+)
+SELECT f.path, f.system, f.archive_id,
+       CASE
+         WHEN contains(f.path, '__MACOSX/') OR NOT suffix(f.path, '.csv') THEN NULL
+         WHEN p.station_name_contains IS NOT NULL AND contains(f.base, lower(p.station_name_contains)) THEN 'stations'
+         WHEN p.trip_name_contains IS NULL OR contains(f.base, lower(p.trip_name_contains)) THEN 'trips'
+       END AS role
+FROM f LEFT JOIN system_profiles p ON p.system = f.system
+"""
+
+# One row per file and header position, with raw, normalized and conformed names.
+HEADER_COLUMNS_SQL = r"""
+WITH roles AS (""" + CLASSIFY_FILES_SQL + r"""),
+heads AS (
+  SELECT r.path, r.system, r.archive_id, r.role, regexp_replace(l.text, '^' || chr(65279), '') AS header
+  FROM roles r JOIN file_lines l ON l.path = r.path AND l.line_no = 0
+  WHERE r.role IS NOT NULL
+),
+raw AS (
+  SELECT path, system, archive_id, role, header,
+         list_transform(
+           regexp_extract_all(header, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND suffix(x, '"')
+                     THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS names
+  FROM heads
+),
+cols AS (
+  SELECT path, system, archive_id, role, header,
+         unnest(names) AS raw, unnest(generate_series(0, len(names) - 1)) AS position
+  FROM raw
+),
+named AS (
+  SELECT *, translate(lower(raw), ' -.', '___') AS normalized FROM cols
+),
+conformed AS (
+  SELECT *, CASE normalized
+      WHEN 'started_at' THEN 'start_date' WHEN 'trip_start_time' THEN 'start_date' WHEN 'starttime' THEN 'start_date'
+      WHEN 'ended_at' THEN 'end_date' WHEN 'trip_stop_time' THEN 'end_date' WHEN 'stoptime' THEN 'end_date'
+      WHEN 'start_station_id' THEN 'start_station_code' WHEN 'start_station_number' THEN 'start_station_code'
+      WHEN 'from_station_id' THEN 'start_station_code' WHEN 'emplacement_pk_start' THEN 'start_station_code'
+      WHEN 'end_station_id' THEN 'end_station_code' WHEN 'end_station_number' THEN 'end_station_code'
+      WHEN 'to_station_id' THEN 'end_station_code' WHEN 'emplacement_pk_end' THEN 'end_station_code'
+      WHEN 'start_station_name' THEN 'name' WHEN 'start_station' THEN 'name' WHEN 'from_station_name' THEN 'name'
+      WHEN 'end_station_name' THEN 'end_name' WHEN 'end_station' THEN 'end_name' WHEN 'to_station_name' THEN 'end_name'
+      WHEN 'pk' THEN 'code'
+      ELSE normalized END AS conformed
+  FROM named
+)
+SELECT c.*,
+       c.role = 'stations' OR (bool_or(c.conformed = 'start_date') OVER w AND bool_or(c.conformed = 'end_date') OVER w) AS has_required
+FROM conformed c
+WINDOW w AS (PARTITION BY c.path)
+"""
+
+NORMALIZE_COLUMNS_SQL = "SELECT path, CAST(position AS INTEGER) AS position, raw, normalized FROM (" + HEADER_COLUMNS_SQL + ")"
+
+APPLY_ALIASES_SQL = (
+    "SELECT path, CAST(position AS INTEGER) AS position, normalized, conformed, has_required FROM ("
+    + HEADER_COLUMNS_SQL + ")"
+)
+
+HEADER_DIALECTS_SQL = r"""
+WITH files AS (
+  SELECT DISTINCT path, system, archive_id, header, has_required FROM (""" + HEADER_COLUMNS_SQL + r""") WHERE role = 'trips'
+)
+SELECT system, header, count(*) AS n_files, min(archive_id) AS first_archive, max(archive_id) AS last_archive,
+       bool_and(has_required) AS has_required
+FROM files GROUP BY system, header
+"""
+
+REJECTED_ARCHIVES_SQL = r"""
+WITH files AS (
+  SELECT path, system, archive_id,
+         bool_or(conformed = 'start_date') AS has_start, bool_or(conformed = 'end_date') AS has_end
+  FROM (""" + HEADER_COLUMNS_SQL + r""") WHERE role = 'trips' GROUP BY path, system, archive_id
+)
+SELECT system, archive_id, path,
+       list_filter(['start_date', 'end_date'], lambda x: (x = 'start_date' AND NOT has_start) OR (x = 'end_date' AND NOT has_end)) AS missing
+FROM files WHERE NOT (has_start AND has_end)
+"""
