@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.datetimes import iso_weekday
+from spokewise.operators.sizing import materialize
 
 HELD_OUT_FRACTION = 0.2
 
@@ -66,8 +67,9 @@ def demand_forecast(daily: DataFrame, holidays_by_date: DataFrame, holdout_days:
     assembler = VectorAssembler(
         inputCols=["weekday", "month", "level", "to_next", "from_prev", "system_ix"], outputCol="features"
     )
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=7)
-    data = feats.withColumn("label", F.col("departures").cast("double"))
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=7)
+    # The booster reads its input once per round: cut the lineage first.
+    data = materialize(feats.withColumn("label", F.col("departures").cast("double")))
     model = Pipeline(stages=[sys_idx, assembler, gbt]).fit(data.where(F.col("split") == "train"))
     scored = model.transform(data)
     return scored.select(
@@ -106,7 +108,7 @@ def rider_class_model(labeled: DataFrame) -> DataFrame:
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
-    data = data.withColumn("hour_ix", F.col("hour"))
+    data = materialize(data.withColumn("hour_ix", F.col("hour")))
     model = Pipeline(stages=stages).fit(data.where(~F.col("held_out")))
     scored = model.transform(data.where(F.col("held_out")))
     return scored.select(
@@ -137,6 +139,8 @@ def station_clusters(profiles: DataFrame, k: int = 5, seed: int = 11) -> DataFra
     assembler = VectorAssembler(inputCols=["lat", "lon", *hours], outputCol="raw", handleInvalid="skip")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     out = None
+    # K-means passes over its input many times; the profiles are one row per station.
+    profiles = materialize(profiles)
     systems = [r["system"] for r in profiles.select("system").distinct().collect()]
     for system in sorted(systems):
         part = profiles.where(F.col("system") == system)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from spokewise.session import checkpoint_root
 
-# Rows above which a dimension is not broadcast (a few tens of MB at most).
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows above which a dimension is not broadcast (tens of MB for station-sized rows).
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
