@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 ISO_LAYOUT = r"^(\d{4}-\d{2}-\d{2})[ T](\d{1,2}:\d{2})(?:(:\d{2})(?:(\.\d{1,6})\d{0,3})?)?(?:Z|[+-]\d{2}:\d{2})?$"
 # M/d/yyyy H:mm[:ss], month first.
 US_LAYOUT = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}:\d{2}(?::\d{2})?)$"
-# The same, day first.
-DAY_FIRST_LAYOUT = US_LAYOUT
 
 
 def parse_wall_clock(text: Column, day_first: bool = False) -> Column:

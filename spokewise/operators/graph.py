@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.operators.sizing import materialize
+from spokewise.operators.sizing import DEFAULT_BROADCAST_ROWS, materialize
 
 
 def trip_edges(clean: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 300,
-    check_every: int = 10,
+    check_every: int = 15,
 ) -> DataFrame:
     """Weighted PageRank per system; dangling rank is spread evenly. Ranks sum to 1 per system.
 
@@ -52,13 +52,17 @@ def pagerank(
         edges.join(out_w, ["system", "src"]).select("system", "src", "dst", (F.col("w") / F.col("out")).alias("p"))
     )
     base = materialize(nodes.join(sizes, "system"))
+    # The rank vector has one row per station; broadcast it when that is small,
+    # so a round shuffles only the per-destination contributions.
+    small = base.count() <= DEFAULT_BROADCAST_ROWS
     ranks = materialize(base.select("system", "code", (F.lit(1.0) / F.col("n")).alias("rank")))
     per_system = Window.partitionBy("system")
     for i in range(1, max_iter + 1):
         # Rank flowing along edges. What does not flow (the dangling nodes' rank)
         # is 1 minus the flowing total, so each round reads the ranks only once.
+        current = F.broadcast(ranks) if small else ranks
         contrib = (
-            ranks.withColumnRenamed("code", "src")
+            current.withColumnRenamed("code", "src")
             .join(trans, ["system", "src"])
             .groupBy("system", F.col("dst").alias("code"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))

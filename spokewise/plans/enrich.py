@@ -62,11 +62,19 @@ def enrich(
     return dated.select(*lead, *extra_out, *STATION_OUTPUT, *part_names, *HOLIDAY_COLUMNS)
 
 
-def enrich_base(base: TripBase, with_extras: bool = True) -> DataFrame:
-    """Enrich every accepted trip of a landing store (all trip columns kept when ``with_extras``)."""
+def enrich_base(base: TripBase, with_extras: bool = True, types: dict[str, str] | None = None) -> DataFrame:
+    """Enrich every accepted trip of a landing store (all trip columns kept when ``with_extras``).
+
+    Passed-through trip columns are text; ``types`` maps column names to Spark
+    types to cast them to (values that do not convert become null).
+    """
     extras = [c for c in base.extra_columns if c not in CANONICAL_TRIP_NAMES] if with_extras else []
+    trips = base.conformed(extras)
+    for name, type_name in (types or {}).items():
+        if name in extras:
+            trips = trips.withColumn(name, F.col(name).try_cast(type_name))
     return enrich(
-        base.conformed(extras),
+        trips,
         S.conform_stations(base),
         base.landing.holiday_dates,
         base.regions(),

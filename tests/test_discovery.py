@@ -70,3 +70,12 @@ def test_classify_roles(spark, small):
     assert all(v is None for p, v in roles.items() if "__MACOSX/" in p or not p.endswith(".csv"))
     assert roles["/landing/alder/alder-rides-2020-9e3779/2020/stations_2020_extra.csv"] == "stations"
     assert roles["/landing/alder/alder-rides-2020-9e3779/2020/OD_2020.csv"] == "trips"
+
+
+def test_unknown_system_lists_known(spark):
+    import pytest
+
+    prof = spark.createDataFrame(PROFILES, PROFILE_SCHEMA)
+    D.require_systems(prof, ["p1"])
+    with pytest.raises(ValueError, match="p1"):
+        D.require_systems(prof, ["nope"])

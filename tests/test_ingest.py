@@ -51,3 +51,22 @@ def test_ingest_is_incremental_and_idempotent(spark, small):
     assert out.count() == sum(first.values())
     ledger = I.read_run_ledger(spark, run)
     assert ledger.count() == len(first)
+
+
+def test_explicit_urls_skip_discovery_and_years(spark, small):
+    landing = Landing(spark, small)
+    urls = spark.createDataFrame(
+        [("cedar", "https://cedar-trip-history.s3.example/2021-cedar-tripdata-a7089e.zip")], "system string, url string"
+    )
+    run = I.IngestRun(output=tempfile.mkdtemp(prefix="out-"), ledger=tempfile.mkdtemp(prefix="ledger-") + "/ledger")
+    written, _ = I.ingest_new_archives(landing, run, "2019", 2024, urls=urls)
+    assert [(r["system"], r["archive_id"]) for r in written.collect()] == [("cedar", "2021-cedar-tripdata-a7089e")]
+
+
+def test_type_map_casts_passed_through_columns(spark, small):
+    from spokewise.operators.conform import TripBase
+    from spokewise.plans.enrich import enrich_base
+
+    out = enrich_base(TripBase(Landing(spark, small)), types={"duration_sec": "bigint"})
+    assert dict(out.dtypes)["duration_sec"] == "bigint"
+    assert out.where("duration_sec is not null").count() > 0
