@@ -237,7 +237,8 @@ def late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _base(spark, data_dir)
-    cols = L.header_columns(base.trip_headers).select("path", "position", "conformed")
+    trip_files = base.headers.where(F.col("role") == "trips").join(base.rejected.select("path"), "path", "left_anti")
+    cols = L.header_columns(F.broadcast(trip_files)).select("path", "position", "conformed")
     long = read_trips_long(base).join(F.broadcast(cols), ["path", "position"])
     long = long.withColumn("system", L.list_files_system(F.col("path")))
     return Q.null_token_profile(long.withColumn("column", F.col("conformed")))

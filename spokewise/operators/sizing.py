@@ -23,18 +23,23 @@ def materialize(df: DataFrame) -> DataFrame:
     The frame is cached while it is checkpointed, so it is computed once (a
     reliable checkpoint otherwise recomputes its input to write it).
     """
+    return _materialize_counted(df)[0]
+
+
+def _materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     checkpoint_root(df.sparkSession)
     cached = df.persist()
     try:
-        return cached.checkpoint(eager=True)
+        n = cached.count()
+        return cached.checkpoint(eager=True), n
     finally:
         cached.unpersist()
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Materialize a dimension and hint a broadcast only if it has at most ``max_rows`` rows."""
-    frozen = materialize(df)
-    if frozen.count() <= max_rows:
+    frozen, n = _materialize_counted(df)
+    if n <= max_rows:
         return F.broadcast(frozen)
     return frozen
 

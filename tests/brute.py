@@ -153,3 +153,29 @@ def nearest(region, day, names, reach=365):
             prv = (d, names[k])
             break
     return nxt + prv
+
+
+def token_profile(data_dir):
+    """(system, column, token, n, n_fields) over trip files whose header has both times."""
+    import collections
+
+    lines, landed, profiles = load(data_dir)
+    roles = {p: role(p, profiles[parts(p)[0]]) for p in landed["path"]}
+    first = lines[lines.line_no == 0]
+    heads = {p: t.lstrip("﻿") for p, t in zip(first.path, first.text) if roles.get(p) == "trips"}
+    counts, fields = collections.Counter(), collections.Counter()
+    data = lines[lines.line_no > 0]
+    by_path = {p: list(g.text) for p, g in data.groupby("path")}
+    for p, h in heads.items():
+        names = [ALIASES.get(norm(n), norm(n)) for n in split(h)]
+        if "start_date" not in names or "end_date" not in names:
+            continue
+        s = parts(p)[0]
+        for t in by_path.get(p, []):
+            f = split(t)
+            for i, n in enumerate(names):
+                v = f[i] if i < len(f) else None
+                fields[(s, n)] += 1
+                if v in TOKENS:
+                    counts[(s, n, v)] += 1
+    return sorted(k + (v, fields[k[:2]]) for k, v in counts.items())

@@ -68,3 +68,8 @@ def test_dedupe_equals_conform_stations(spark, small):
     assert a == b
     union = catalog.union_stations(spark, small).count()
     assert sum(r["n_copies"] for r in catalog.dedupe_stations(spark, small).collect()) == union
+
+
+def test_null_token_profile_matches_plain_reader(spark, folder):
+    got = sorted(tuple(r) for r in catalog.null_token_profile(spark, folder).collect())
+    assert got == brute.token_profile(folder)
