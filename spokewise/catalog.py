@@ -19,7 +19,7 @@ from spokewise.operators import movement as MV
 from spokewise.operators import quality as Q
 from spokewise.operators import stations as S
 from spokewise.operators.conform import TripBase, read_trips_long
-from spokewise.operators.sizing import materialize
+from spokewise.operators.sizing import broadcast_if, materialize
 from spokewise.plans import enrich as E
 from spokewise.plans import ingest as I
 from spokewise.sources import discovery as D
@@ -238,8 +238,9 @@ def late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _base(spark, data_dir)
     trip_files = base.headers.where(F.col("role") == "trips").join(base.rejected.select("path"), "path", "left_anti")
-    cols = L.header_columns(F.broadcast(trip_files)).select("path", "position", "conformed")
-    long = read_trips_long(base).join(F.broadcast(cols), ["path", "position"])
+    small = base.header_plan[1]
+    cols = L.header_columns(trip_files).select("path", "position", "conformed")
+    long = read_trips_long(base).join(broadcast_if(cols, small), ["path", "position"])
     long = long.withColumn("system", L.list_files_system(F.col("path")))
     return Q.null_token_profile(long.withColumn("column", F.col("conformed")))
 

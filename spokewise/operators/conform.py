@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import text as T
 from spokewise.functions.datetimes import parse_wall_clock, whole_seconds_between
-from spokewise.operators.sizing import sized_broadcast, spread
+from spokewise.operators.sizing import broadcast_if, checked_dimension, spread
 from spokewise.sources import landing as L
 from spokewise.tables import Landing
 
@@ -83,10 +83,16 @@ class TripBase:
     def roles(self) -> DataFrame:
         return L.classify_files(self.landing.landed_files, self.landing.profiles, self.root)
 
+    @cached_property
+    def header_plan(self) -> tuple[DataFrame, bool]:
+        """The materialized header plan and whether it is small enough to broadcast."""
+        return checked_dimension(L.file_headers(self.landing.file_lines, self.roles))
+
     @cached_property
     def headers(self) -> DataFrame:
-        """Read plan of every trip and station file (materialized)."""
-        return sized_broadcast(L.file_headers(self.landing.file_lines, self.roles))
+        """Read plan of every trip and station file (materialized; broadcast when its size allows)."""
+        frozen, small = self.header_plan
+        return broadcast_if(frozen, small)
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -96,7 +102,8 @@ class TripBase:
     def trip_headers(self) -> DataFrame:
         """Headers of trip files in archives that are not rejected."""
         bad = self.rejected.select("system", "archive_id").distinct()
-        return F.broadcast(self.headers.where(F.col("role") == "trips").join(bad, ["system", "archive_id"], "left_anti"))
+        accepted = self.headers.where(F.col("role") == "trips").join(bad, ["system", "archive_id"], "left_anti")
+        return broadcast_if(accepted, self.header_plan[1])
 
     @cached_property
     def extra_columns(self) -> list[str]:

@@ -38,10 +38,19 @@ def _materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
 
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Materialize a dimension and hint a broadcast only if it has at most ``max_rows`` rows."""
+    frozen, small = checked_dimension(df, max_rows)
+    return F.broadcast(frozen) if small else frozen
+
+
+def checked_dimension(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Materialize a dimension; return it with whether it is small enough to broadcast."""
     frozen, n = _materialize_counted(df)
-    if n <= max_rows:
-        return F.broadcast(frozen)
-    return frozen
+    return frozen, n <= max_rows
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """Broadcast hint for a frame derived from a dimension whose size was checked."""
+    return F.broadcast(df) if small else df
 
 
 def spread(df: DataFrame) -> DataFrame:
