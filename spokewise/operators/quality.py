@@ -58,11 +58,11 @@ def file_period_start(path_col) -> F.Column:
     q = F.regexp_extract(base, r"^Q([1-4]) (\d{4})", 1)
     qy = F.regexp_extract(base, r"^Q([1-4]) (\d{4})", 2)
     od = F.regexp_extract(base, r"^(?:OD_)?(\d{4})(?:\.|$|[^0-9])", 1)
-    month = F.substring(ym, 5, 2).cast("int")
+    month = F.substring(ym, 5, 2).try_cast("int")
     return (
-        F.when((ym != "") & month.between(1, 12), F.make_date(F.substring(ym, 1, 4).cast("int"), month, F.lit(1)))
-        .when(q != "", F.make_date(qy.cast("int"), (q.cast("int") - 1) * 3 + 1, F.lit(1)))
-        .when(od != "", F.make_date(od.cast("int"), F.lit(1), F.lit(1)))
+        F.when((ym != "") & month.between(1, 12), F.make_date(F.substring(ym, 1, 4).try_cast("int"), month, F.lit(1)))
+        .when(q != "", F.make_date(qy.try_cast("int"), (q.try_cast("int") - 1) * 3 + 1, F.lit(1)))
+        .when(od != "", F.make_date(od.try_cast("int"), F.lit(1), F.lit(1)))
     )
 
 

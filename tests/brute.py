@@ -179,3 +179,31 @@ def token_profile(data_dir):
                 if v in TOKENS:
                     counts[(s, n, v)] += 1
     return sorted(k + (v, fields[k[:2]]) for k, v in counts.items())
+
+
+def stations(data_dir):
+    """Conformed station rows (system, archive_id, code, name, latitude, longitude), duplicates kept."""
+    import io
+
+    lines, landed, profiles = load(data_dir)
+    out = []
+    for p in landed["path"]:
+        s, a, _ = parts(p)
+        if role(p, profiles[s]) != "stations":
+            continue
+        rows = lines[lines.path == p].sort_values("line_no")
+        text = "\n".join(rows.text)
+        reader = csv.reader(io.StringIO(text.lstrip("﻿")))
+        header = [ALIASES.get(norm(n), norm(n)) for n in next(reader)]
+        for rec in reader:
+            def get(n):
+                return rec[header.index(n)] if n in header and header.index(n) < len(rec) else None
+
+            def num(v):
+                try:
+                    return float(v) if tok(v) is not None else None
+                except ValueError:
+                    return None
+
+            out.append((s, a, clean_code(tok(get("code"))), tok(get("name")), num(get("latitude")), num(get("longitude"))))
+    return out
