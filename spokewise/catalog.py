@@ -220,7 +220,10 @@ def drop_spent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _base(spark, data_dir).quarantine()
+    """Quarantined records, written to their own table and read back from it."""
+    table = work_folder(spark, "quarantine")
+    I.write_quarantine(_base(spark, data_dir), table)
+    return spark.read.parquet(table).select("path", "line_no", "reason", "text")
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,15 +419,16 @@ def trip_distance_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versions built by merging archives in two steps: the older half, then the newer half."""
+    """Versions built by merging archives into a stored table in two steps: older half, then newer half."""
     rows = MV.archive_station_rows(S.conform_stations(_base(spark, data_dir)))
     rows = materialize(rows)
     archives = sorted(r["archive_id"] for r in rows.select("archive_id").distinct().collect())
     cut = archives[len(archives) // 2] if archives else None
-    older = rows.where(F.col("archive_id") < F.lit(cut)) if cut else rows
-    newer = rows.where(F.col("archive_id") >= F.lit(cut)) if cut else rows.limit(0)
-    history = materialize(MV.merge_station_history(None, older))
-    return MV.merge_station_history(history, newer).select(*MV.HISTORY_COLUMNS)
+    table = work_folder(spark, "station-history")
+    if cut is None:
+        return MV.merge_station_history(None, rows).select(*MV.HISTORY_COLUMNS)
+    MV.merge_station_history_table(table, rows.where(F.col("archive_id") < F.lit(cut)))
+    return MV.merge_station_history_table(table, rows.where(F.col("archive_id") >= F.lit(cut)))
 
 
 # ---------------------------------------------------------------- writing and incremental ingest

@@ -28,6 +28,12 @@ def _path_parts(path: Column, root: str) -> tuple[Column, Column, Column]:
     )
 
 
+def path_parts(path: Column, root: str = DEFAULT_ROOT) -> tuple[Column, Column]:
+    """System and archive folder names of a landed path."""
+    system, archive, _ = _path_parts(path, root)
+    return system, archive
+
+
 def list_files(landed_files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Every landed file with its system, archive and member path (hidden members included)."""
     system, archive, member = _path_parts(F.col("path"), root)

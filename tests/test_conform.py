@@ -73,3 +73,19 @@ def test_dedupe_equals_conform_stations(spark, small):
 def test_null_token_profile_matches_plain_reader(spark, folder):
     got = sorted(tuple(r) for r in catalog.null_token_profile(spark, folder).collect())
     assert got == brute.token_profile(folder)
+
+
+def test_trip_quarantine_matches_plain_reader(spark, folder):
+    want = []
+    for r in brute.conform(folder):
+        reason = (
+            "field_count" if r[11] != r[12]
+            else "start_invalid" if r[4] is None
+            else "end_invalid" if r[5] is None
+            else "end_before_start" if r[5] < r[4]
+            else None
+        )
+        if reason:
+            want.append((r[2], r[3], reason, r[10]))
+    got = sorted(tuple(r) for r in catalog.trip_quarantine(spark, folder).collect())
+    assert got == sorted(want) and got

@@ -70,3 +70,19 @@ def test_type_map_casts_passed_through_columns(spark, small):
     out = enrich_base(TripBase(Landing(spark, small)), types={"duration_sec": "bigint"})
     assert dict(out.dtypes)["duration_sec"] == "bigint"
     assert out.where("duration_sec is not null").count() > 0
+
+
+def test_quarantine_table_written_with_run(spark, small):
+    landing = Landing(spark, small)
+    run = I.IngestRun(
+        output=tempfile.mkdtemp(prefix="out-"), ledger=tempfile.mkdtemp(prefix="ledger-") + "/ledger",
+        quarantine=tempfile.mkdtemp(prefix="q-") + "/quarantine",
+    )
+    written, _ = I.ingest_new_archives(landing, run, "-", 2024)
+    done = {(r["system"], r["archive_id"]) for r in written.collect()}
+    q = spark.read.parquet(run.quarantine)
+    assert q.count() > 0
+    assert {(r["system"], r["archive_id"]) for r in q.select("system", "archive_id").distinct().collect()} <= done
+    expected = catalog.trip_quarantine(spark, small)
+    in_run = q.select("path", "line_no", "reason", "text")
+    assert in_run.exceptAll(expected).count() == 0
