@@ -274,3 +274,33 @@ def test_station_history_versions(spark, small):
             want.add((s, c) + items[i][1] + (items[i][0], to))
     got = {tuple(r) for r in catalog.station_history_merge(spark, small).collect()}
     assert got == want
+
+
+def test_bike_repositioning_matches_sorted_pairs(spark, small):
+    from pyspark.sql import functions as F
+
+    from spokewise.operators.conform import TripBase
+    from spokewise.operators.movement import BIKE_COLUMNS, bike_repositioning
+    from spokewise.tables import Landing
+
+    for scale in ("sf0.001", "sf0.01"):
+        base = TripBase(Landing(spark, os.path.join(os.path.dirname(small), scale)))
+        bikes = [c for c in BIKE_COLUMNS if c in base.extra_columns]
+        clean = base.clean(bikes)
+        ids = F.coalesce(*[F.when(~F.trim(F.col(c)).isin("", "NULL", "NA", "N/A"), F.trim(F.col(c))) for c in bikes])
+        rows = clean.withColumn("bike", ids).where(F.col("bike").isNotNull()).select(
+            "system", "bike", "start_date", "path", "line_no", "start_station_code", "end_station_code", "end_date"
+        ).collect()
+        per = collections.defaultdict(list)
+        for r in rows:
+            per[(r["system"], r["bike"])].append(r)
+        want = []
+        for (s, b), trips in per.items():
+            trips.sort(key=lambda r: (r["start_date"], r["path"], r["line_no"]))
+            for a, c in zip(trips, trips[1:]):
+                if a["end_station_code"] is not None and c["start_station_code"] is not None and a["end_station_code"] != c["start_station_code"]:
+                    gap = c["start_date"] - a["end_date"]
+                    secs = gap.days * 86400 + gap.seconds if gap.days >= 0 else -((-gap).days * 86400 + (-gap).seconds)
+                    want.append((s, b, a["end_station_code"], c["start_station_code"], a["end_date"], secs))
+        got = sorted(tuple(r) for r in bike_repositioning(clean).collect())
+        assert got == sorted(want)

@@ -43,3 +43,26 @@ def test_enrich_plan_has_no_trip_shuffle(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_repositioning_within_and_across_days(spark):
+    from fixtures import HOLIDAYS, files_to_landing
+    from spokewise.operators.movement import bike_repositioning
+
+    # Made-up trips of one bike: two moves, one inside a day and one across days.
+    trips = (
+        "start_date,start_station_code,end_date,end_station_code,bike_id\n"
+        "2021-05-01 08:00:00,1,2021-05-01 08:20:00,2,B1\n"
+        "2021-05-01 09:00:00,3,2021-05-01 09:10:00,4,B1\n"
+        "2021-05-01 10:00:00,4,2021-05-01 10:30:00,5,B1\n"
+        "2021-05-02 07:00:00,6,2021-05-02 07:15:00,7,B1\n"
+        "2021-05-04 07:00:00,7,2021-05-04 07:15:00,8,B1\n"
+        "2021-05-04 08:00:00,9,2021-05-04 08:15:00,9,NA"
+    )
+    landing = files_to_landing(spark, {"/landing/alder/a1/OD_2021.csv": trips}, HOLIDAYS)
+    clean = TripBase(landing).clean(["bike_id"])
+    got = sorted((r["from_code"], r["to_code"], r["moved_after"], r["gap_sec"]) for r in bike_repositioning(clean).collect())
+    assert got == [
+        ("2", "3", dt.datetime(2021, 5, 1, 8, 20), 2400),
+        ("5", "6", dt.datetime(2021, 5, 1, 10, 30), 73800),
+    ]
