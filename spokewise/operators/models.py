@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.datetimes import iso_weekday
-from spokewise.operators.sizing import materialize
+from spokewise.operators.sizing import materialize, sized_broadcast
 
 HELD_OUT_FRACTION = 0.2
 
@@ -177,12 +177,20 @@ def duration_anomalies(clean: DataFrame, threshold: float = 5.0, min_trips: int
     wide = ["system", "block"]
 
     def stats(keys: list[str]) -> DataFrame:
-        med = t.groupBy(*keys).agg(
-            F.percentile_approx("duration_sec", 0.5, accuracy).alias("med"), F.count(F.lit(1)).alias("n")
+        # One row per reference group; broadcast behind a size check, so a route
+        # carrying many trips never concentrates them in one join partition.
+        med = sized_broadcast(
+            t.groupBy(*keys).agg(
+                F.percentile_approx("duration_sec", 0.5, accuracy).alias("med"), F.count(F.lit(1)).alias("n")
+            )
+        )
+        dev = t.join(med, [t[c].eqNullSafe(med[c]) for c in keys]).select(
+            *[t[c] for c in keys], F.abs(F.col("duration_sec") - F.col("med")).alias("dev")
         )
-        dev = t.join(med, keys).select(*keys, F.abs(F.col("duration_sec") - F.col("med")).alias("dev"))
         mad = dev.groupBy(*keys).agg(F.percentile_approx("dev", 0.5, accuracy).alias("mad"))
-        return med.join(mad, keys)
+        return sized_broadcast(med.join(mad, [med[c].eqNullSafe(mad[c]) for c in keys]).select(
+            *[med[c] for c in keys], "med", "n", "mad"
+        ))
 
     r = stats(route).withColumnRenamed("med", "r_med").withColumnRenamed("mad", "r_mad").withColumnRenamed("n", "r_n")
     w = stats(wide).withColumnRenamed("med", "w_med").withColumnRenamed("mad", "w_mad").withColumnRenamed("n", "w_n")
