@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.datetimes import parse_wall_clock
 from spokewise.operators import graph as G
 from spokewise.operators import holidays as H
 from spokewise.operators import ledger as LG
@@ -19,7 +20,7 @@ from spokewise.operators import movement as MV
 from spokewise.operators import quality as Q
 from spokewise.operators import stations as S
 from spokewise.operators.conform import TripBase, read_trips_long
-from spokewise.operators.sizing import broadcast_if, materialize
+from spokewise.operators.sizing import broadcast_if, materialize, sized_broadcast
 from spokewise.plans import enrich as E
 from spokewise.plans import ingest as I
 from spokewise.sources import discovery as D
@@ -85,8 +86,6 @@ def conform_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spokewise.functions.datetimes import parse_wall_clock
-
     base = _base(spark, data_dir)
     both = base.headers.where((F.col("role") == "trips") & F.col("has_required"))
     lines = L.data_lines(base.lines, both)
@@ -115,8 +114,6 @@ def conform_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_stations_start(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _base(spark, data_dir)
-    from spokewise.operators.sizing import sized_broadcast
-
     st = sized_broadcast(S.conform_stations(base))
     out = S.join_start_station(base.conformed(), st)
     return out.select("path", "line_no", "start_station_code", "name", "latitude", "longitude")
@@ -124,8 +121,6 @@ def join_stations_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_stations_end(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _base(spark, data_dir)
-    from spokewise.operators.sizing import sized_broadcast
-
     st = sized_broadcast(S.conform_stations(base))
     out = S.join_end_station(S.join_start_station(base.conformed(), st), st)
     return out.select("path", "line_no", "start_station_code", "end_station_code", "name", "name_end", "latitude_end", "longitude_end")
@@ -181,8 +176,6 @@ def previous_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spokewise.operators.sizing import sized_broadcast
-
     base = _base(spark, data_dir)
     reach = sized_broadcast(H.holiday_reach(base.landing.holiday_dates))
     trips = base.conformed().join(base.regions(), "system", "left").withColumn("start_dt", F.to_date("start_date"))
@@ -330,8 +323,6 @@ def holiday_effect_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holiday_proximity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spokewise.operators.sizing import sized_broadcast
-
     base = _base(spark, data_dir)
     reach = sized_broadcast(H.holiday_reach(base.landing.holiday_dates))
     trips = base.clean().join(base.regions(), "system", "left").withColumn("start_dt", F.to_date("start_date"))
@@ -467,8 +458,6 @@ def ingest_new_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _holidays_by_system_date(base: TripBase, dates: DataFrame) -> DataFrame:
     """(system, dt) with next and previous holiday delays, for the given distinct dates."""
-    from spokewise.operators.sizing import sized_broadcast
-
     reach = sized_broadcast(H.holiday_reach(base.landing.holiday_dates))
     keyed = dates.select("system", "dt").distinct().join(base.regions(), "system", "left")
     return H.attach_holidays(keyed, reach, "region", "dt").select("system", "dt", "next_delay", "prev_delay")
