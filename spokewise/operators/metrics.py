@@ -2,8 +2,8 @@
 
 All of these are hash aggregations with map-side combining, so a hot station
 (one code carrying a large share of trips) is reduced per task before any
-shuffle. Exact percentiles are computed from (group, value) counts and a
-running sum, never by collecting a group's values in one place.
+shuffle. Exact percentiles use Spark's nearest-rank ``percentile_disc``, whose
+value counts combine per task, never collecting a group's rows in one place.
 """
 
 from __future__ import annotations
@@ -14,20 +14,11 @@ from pyspark.sql import functions as F
 from spokewise.functions.datetimes import iso_weekday, month_start
 
 
-def nearest_rank(counts: DataFrame, keys: list[str], value: str, n_col: str, fractions: dict[str, tuple[int, int]]) -> DataFrame:
-    """Exact nearest-rank percentiles from pre-aggregated (keys, value, cnt) rows.
-
-    For each output name -> (num, den), the result is the smallest value whose
-    running count reaches ceil(num/den * n), computed in integers. Each group's
-    window holds its distinct values only.
-    """
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = counts.withColumn("_cum", F.sum("cnt").over(w))
-    aggs = []
-    for name, (num, den) in fractions.items():
-        need = F.floor((F.col(n_col) * num + den - 1) / den)
-        aggs.append(F.min(F.when(F.col("_cum") >= need, F.col(value))).alias(name))
-    return running.groupBy(*keys).agg(*aggs)
+def nearest_rank(col: str, fraction: float) -> Column:
+    """Exact nearest-rank percentile: the smallest value whose share of values at or
+    below it reaches ``fraction``. Value counts combine per task before the shuffle,
+    so a group's memory is bounded by its distinct values, not its rows."""
+    return F.expr(f"percentile_disc({fraction}) WITHIN GROUP (ORDER BY {col})")
 
 
 def station_daily_activity(clean: DataFrame) -> DataFrame:
@@ -93,17 +84,15 @@ def hourly_weekday_profile(clean: DataFrame) -> DataFrame:
 def duration_stats_monthly(clean: DataFrame) -> DataFrame:
     """Exact duration statistics per system and month, nearest-rank p50 and p90."""
     t = clean.select("system", month_start(F.col("start_date")).alias("month"), "duration_sec")
-    summary = t.groupBy("system", "month").agg(
+    out = t.groupBy("system", "month").agg(
         F.count(F.lit(1)).alias("n_trips"),
         F.min("duration_sec").alias("min_sec"),
         F.max("duration_sec").alias("max_sec"),
         F.avg("duration_sec").alias("mean_sec"),
+        nearest_rank("duration_sec", 0.5).alias("p50_sec"),
+        nearest_rank("duration_sec", 0.9).alias("p90_sec"),
     )
-    counts = t.groupBy("system", "month", "duration_sec").agg(F.count(F.lit(1)).alias("cnt")).join(
-        summary.select("system", "month", "n_trips"), ["system", "month"]
-    )
-    pct = nearest_rank(counts, ["system", "month"], "duration_sec", "n_trips", {"p50_sec": (1, 2), "p90_sec": (9, 10)})
-    return summary.join(pct, ["system", "month"]).select(
+    return out.select(
         "system", "month", "n_trips", "min_sec", "max_sec", "mean_sec",
         F.col("p50_sec").cast("bigint"), F.col("p90_sec").cast("bigint"),
     )
@@ -170,9 +159,9 @@ def top_routes_yearly(clean: DataFrame, k: int = 20) -> DataFrame:
     w = Window.partitionBy("system", "year").orderBy(F.desc("n_trips"), "start_station_code", "end_station_code")
     top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     top_b = F.broadcast(top)
-    dur = t.join(top_b.select(*keys), keys, "left_semi").groupBy(*keys, "duration_sec").agg(F.count(F.lit(1)).alias("cnt"))
-    dur = dur.join(top_b.select(*keys, "n_trips"), keys)
-    med = nearest_rank(dur, keys, "duration_sec", "n_trips", {"median_duration_sec": (1, 2)})
+    med = t.join(top_b.select(*keys), keys, "left_semi").groupBy(*keys).agg(
+        nearest_rank("duration_sec", 0.5).alias("median_duration_sec")
+    )
     out = top.join(med, keys)
     return out.select(
         "system", F.col("year").cast("int"), F.col("rank").cast("int"), "start_station_code", "end_station_code",
