@@ -388,13 +388,11 @@ def stale_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _base(spark, data_dir).clean()
-    return G.pagerank(G.trip_nodes(clean), G.trip_edges(clean))
+    return G.pagerank(*G.trip_graph(_base(spark, data_dir).clean()))
 
 
 def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _base(spark, data_dir).clean()
-    return G.connected_components(G.trip_nodes(clean), G.trip_edges(clean))
+    return G.connected_components(*G.trip_graph(_base(spark, data_dir).clean()))
 
 
 def bike_repositioning(spark: SparkSession, data_dir: str) -> DataFrame:

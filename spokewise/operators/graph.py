@@ -14,6 +14,28 @@ from pyspark.sql import functions as F
 from spokewise.operators.sizing import materialize
 
 
+def trip_graph(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes and weighted edges of each system's trip graph from one pass over the trips.
+
+    Trips are first reduced to a route table (one row per system, start and end
+    code, nulls and round trips included), which is materialized; nodes and
+    edges both come from it, so the trips are read once.
+    """
+    routes = materialize(
+        clean.groupBy("system", F.col("start_station_code").alias("src"), F.col("end_station_code").alias("dst")).agg(
+            F.count(F.lit(1)).cast("double").alias("w")
+        )
+    )
+    nodes = (
+        routes.select("system", F.col("src").alias("code"))
+        .unionByName(routes.select("system", F.col("dst").alias("code")))
+        .where(F.col("code").isNotNull())
+        .distinct()
+    )
+    edges = routes.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+    return nodes, edges
+
+
 def trip_edges(clean: DataFrame) -> DataFrame:
     """Directed weighted edges (system, src, dst, w) between different non-null codes."""
     t = clean.where(
@@ -36,23 +58,24 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-11,
     max_iter: int = 300,
-    check_every: int = 15,
+    check_every: int = 5,
 ) -> DataFrame:
     """Weighted PageRank per system; dangling rank is spread evenly. Ranks sum to 1 per system.
 
     r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/out(u) + D/N). Iterates until the
-    largest change over ``check_every`` rounds is below ``tol``.
+    largest change in a round is below ``tol`` (tested every ``check_every``
+    rounds); the distance to the fixed point is then below tol * d / (1 - d).
     """
-    nodes = materialize(nodes.select("system", "code"))
+    nodes = nodes.select("system", "code")
     sizes = nodes.groupBy("system").agg(F.count(F.lit(1)).cast("double").alias("n"))
     out_w = edges.groupBy("system", "src").agg(F.sum("w").alias("out"))
     trans = materialize(
         edges.join(out_w, ["system", "src"]).select("system", "src", "dst", (F.col("w") / F.col("out")).alias("p"))
     )
     base = materialize(nodes.join(sizes, "system"))
-    ranks = materialize(base.select("system", "code", (F.lit(1.0) / F.col("n")).alias("rank")))
+    ranks = base.select("system", "code", (F.lit(1.0) / F.col("n")).alias("rank"))
     per_system = Window.partitionBy("system")
     for i in range(1, max_iter + 1):
         # Rank flowing along edges. What does not flow (the dangling nodes' rank)
