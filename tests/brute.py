@@ -112,7 +112,8 @@ def conform(data_dir):
 
         out.append((s, a, p, int(ln), parse_ts(tok(get("start_date"))), parse_ts(tok(get("end_date"))),
                     clean_code(tok(get("start_station_code"))), clean_code(tok(get("end_station_code"))),
-                    tok(get("name")), tok(get("end_name")), t, len(f), len(names)))
+                    tok(get("name")), tok(get("end_name")), t, len(f), len(names),
+                    {n: tok(get(n)) for n in names}))
     return out
 
 

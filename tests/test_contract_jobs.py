@@ -1,6 +1,7 @@
 """More jobs checked against plain-Python computations over the same small tables."""
 
 import collections
+import math
 import datetime as dt
 import os
 
@@ -304,3 +305,117 @@ def test_bike_repositioning_matches_sorted_pairs(spark, small):
                     want.append((s, b, a["end_station_code"], c["start_station_code"], a["end_date"], secs))
         got = sorted(tuple(r) for r in bike_repositioning(clean).collect())
         assert got == sorted(want)
+
+
+def test_read_trips_long_values(spark, small):
+    lines, landed, profiles = brute.load(small)
+    want = []
+    first = lines[lines.line_no == 0]
+    heads = {p: brute.split(t.lstrip("﻿")) for p, t in zip(first.path, first.text)
+             if brute.role(p, profiles[brute.parts(p)[0]]) == "trips"}
+    for p, ln, t in zip(lines.path, lines.line_no, lines.text):
+        if p in heads and ln > 0:
+            f = brute.split(t)
+            for i, name in enumerate(heads[p]):
+                want.append((p, int(ln), i, name, f[i] if i < len(f) else None))
+    got = sorted((tuple(r) for r in catalog.read_trips(spark, small).collect()), key=repr)
+    assert got == sorted(want, key=repr)
+
+
+def test_station_joins_multiply_by_matches(spark, small, conformed_rows):
+    st = collections.Counter((s, a, c) for s, a, c, *_ in set(brute.stations(small)))
+    want_start = collections.Counter()
+    want_end = collections.Counter()
+    for r in conformed_rows:
+        m = st.get((r[0], r[1], r[6]), 0) or 1
+        want_start[(r[2], r[3])] += m
+        want_end[(r[2], r[3])] += m * (st.get((r[0], r[1], r[7]), 0) or 1)
+    got_start = collections.Counter((r[0], r[1]) for r in catalog.join_stations_start(spark, small).collect())
+    got_end = collections.Counter((r[0], r[1]) for r in catalog.join_stations_end(spark, small).collect())
+    assert got_start == want_start
+    assert got_end == want_end
+
+
+def test_station_name_variants(spark, small, conformed_rows):
+    import unicodedata
+
+    uses = collections.Counter()
+    for r in conformed_rows:
+        if r[6] is not None and r[8] is not None:
+            uses[(r[0], r[6], r[8])] += 1
+        if r[7] is not None and r[9] is not None:
+            uses[(r[0], r[7], r[9])] += 1
+    for s, a, c, n, *_ in set(brute.stations(small)):
+        if c is not None and n is not None:
+            uses[(s, c, n)] += 1
+    groups = collections.defaultdict(lambda: [set(), 0])
+    for (s, c, n), k in uses.items():
+        key = " ".join(unicodedata.normalize("NFKC", n).casefold().split())
+        groups[(s, c, key)][0].add(n)
+        groups[(s, c, key)][1] += k
+    want = {k: (len(v[0]), v[1]) for k, v in groups.items()}
+    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in catalog.station_name_variants(spark, small).collect()}
+    assert got == want
+
+
+def test_member_share(spark, small, clean_rows, conformed_rows):
+    fields = {(r[2], r[3]): r[13] for r in conformed_rows}
+    members = {"Annual Member", "Member", "Subscriber", "member"}
+    casuals = {"Casual Member", "Casual", "Customer", "casual"}
+    per = collections.defaultdict(lambda: [0, 0, 0])
+    for r in clean_rows:
+        f = fields[(r[2], r[3])]
+        cls = None
+        if f.get("is_member") is not None:
+            cls = {"1": "m", "0": "c"}.get(f["is_member"].strip())
+        for col in ("user_type", "member_type", "usertype", "member_casual"):
+            if cls is None and f.get(col) is not None:
+                v = f[col].strip()
+                cls = "m" if v in members else "c" if v in casuals else None
+        p = per[(r[0], r[4].year)]
+        p[0 if cls == "m" else 1 if cls == "c" else 2] += 1
+    got = {(r[0], r[1]): tuple(r)[2:] for r in catalog.member_share(spark, small).collect()}
+    assert set(got) == set(per)
+    for k, (m, c, u) in per.items():
+        assert got[k][:3] == (m, c, u)
+        assert got[k][3] == (pytest.approx(m / (m + c)) if m + c else None)
+
+
+def test_trip_distance_speed(spark, small, clean_rows, conformed_rows):
+    fields = {(r[2], r[3]): r[13] for r in conformed_rows}
+    st = collections.defaultdict(list)
+    for s, a, c, n, la, lo in set(brute.stations(small)):
+        st[(s, a, c)].append((la, lo))
+
+    def num(v):
+        try:
+            return float(v.strip()) if v is not None else None
+        except ValueError:
+            return None
+
+    def hav(a1, o1, a2, o2):
+        p1, p2 = math.radians(a1), math.radians(a2)
+        dl = math.radians(o2) - math.radians(o1)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * 6371.0088 * math.asin(math.sqrt(h))
+
+    want = {}
+    for r in clean_rows:
+        f = fields[(r[2], r[3])]
+        own = [num(f.get(c)) for c in ("start_lat", "start_lng", "end_lat", "end_lng")]
+        if None not in own:
+            coords = own
+        else:
+            a, b = st.get((r[0], r[1], r[6]), []), st.get((r[0], r[1], r[7]), [])
+            if len(a) != 1 or len(b) != 1 or None in a[0] + b[0]:
+                continue
+            coords = [a[0][0], a[0][1], b[0][0], b[0][1]]
+        d = hav(*coords)
+        want[(r[2], r[3])] = (d, d / (r[10] / 3600) if r[10] != 0 else None)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in catalog.trip_distance_speed(spark, small).collect()}
+    assert set(got) == set(want) and got
+    for k, (d, v) in want.items():
+        assert got[k][0] == pytest.approx(d, rel=1e-9, abs=1e-9)
+        assert (got[k][1] is None) == (v is None)
+        if v is not None:
+            assert got[k][1] == pytest.approx(v, rel=1e-9, abs=1e-9)
