@@ -10,6 +10,13 @@ batch replayed after a restart replaces its own earlier attempt. Station rows
 and rejected archives are kept as state tables written the same way. Reading
 the result unions the batch outputs and drops archives rejected by any batch,
 so an archive whose bad file arrives late is still left out whole.
+
+Hourly departures keep per-batch partial counts as a table instead of
+in-memory aggregation state with an event-time watermark: files arrive in
+landing order across systems, so one system's trips can be years older than
+another's already seen, and a global watermark would drop them. The partial
+counts are summed on read, so late rows of any age are counted and the state
+lives on shared storage, not in executor memory.
 """
 
 from __future__ import annotations

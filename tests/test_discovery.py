@@ -79,3 +79,30 @@ def test_unknown_system_lists_known(spark):
     D.require_systems(prof, ["p1"])
     with pytest.raises(ValueError, match="p1"):
         D.require_systems(prof, ["nope"])
+
+
+def test_extract_links_on_landed_pages(spark, small):
+    import html
+    import re
+
+    import pandas as pd
+
+    pages = pd.read_parquet(f"{small}/index_pages.parquet")
+    prof = pd.read_parquet(f"{small}/system_profiles.parquet").set_index("system")
+    want = []
+    for url, system, body in zip(pages.page_url, pages.system, pages.body):
+        if prof.loc[system, "discovery"] != "anchor_class":
+            continue
+        wanted = prof.loc[system, "anchor_class"].split()
+        pos = 0
+        for tag in re.findall(r"<a\b[^>]*>", body):
+            cls = re.search(r'class="([^"]*)"', tag)
+            href = re.search(r'href="([^"]*)"', tag)
+            if cls is None or href is None:
+                continue
+            tokens = cls.group(1).split()
+            if (wanted[0] in tokens) if len(wanted) == 1 else tokens == wanted:
+                want.append((url, system, pos, html.unescape(href.group(1))))
+                pos += 1
+    got = sorted(tuple(r) for r in catalog.extract_links(spark, small).collect())
+    assert got == sorted(want) and got
