@@ -22,16 +22,22 @@ def nearest_rank(col: str, fraction: float) -> Column:
 
 
 def station_daily_activity(clean: DataFrame) -> DataFrame:
-    """Departures, arrivals and net flow per station and day (null codes left out)."""
-    dep = clean.where(F.col("start_station_code").isNotNull()).select(
-        "system", F.col("start_station_code").alias("code"), F.to_date("start_date").alias("dt"),
-        F.lit(1).alias("d"), F.lit(0).alias("a"),
-    )
-    arr = clean.where(F.col("end_station_code").isNotNull()).select(
-        "system", F.col("end_station_code").alias("code"), F.to_date("end_date").alias("dt"),
-        F.lit(0).alias("d"), F.lit(1).alias("a"),
-    )
-    out = dep.unionByName(arr).groupBy("system", "code", "dt").agg(
+    """Departures, arrivals and net flow per station and day (null codes left out).
+
+    Each trip is read once and yields a departure and an arrival event.
+    """
+    events = clean.select(
+        "system",
+        F.explode(
+            F.array(
+                F.struct(F.col("start_station_code").alias("code"), F.to_date("start_date").alias("dt"),
+                         F.lit(1).alias("d"), F.lit(0).alias("a")),
+                F.struct(F.col("end_station_code").alias("code"), F.to_date("end_date").alias("dt"),
+                         F.lit(0).alias("d"), F.lit(1).alias("a")),
+            )
+        ).alias("e"),
+    ).select("system", "e.*").where(F.col("code").isNotNull())
+    out = events.groupBy("system", "code", "dt").agg(
         F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals")
     )
     return out.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
