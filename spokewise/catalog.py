@@ -38,25 +38,30 @@ def _base(spark: SparkSession, data_dir: str) -> TripBase:
 
 
 def list_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file with its system, archive and member path."""
     return L.list_files(Landing(spark, data_dir).landed_files)
 
 
 def classify_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role of each landed file for its system: trip file, station file or none."""
     t = Landing(spark, data_dir)
     return L.classify_files(t.landed_files, t.profiles)
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and normalized header names per file and position."""
     cols = L.header_columns(_base(spark, data_dir).headers)
     return cols.select("path", "position", "raw", "normalized")
 
 
 def apply_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized header names mapped to canonical names, and whether the file has start and end times."""
     cols = L.header_columns(_base(spark, data_dir).headers)
     return cols.select("path", "position", "normalized", "conformed", "has_required")
 
 
 def header_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trip-file headers per system, to watch schema drift across archives."""
     heads = _base(spark, data_dir).headers.where(F.col("role") == "trips")
     return heads.groupBy("system", "header").agg(
         F.count(F.lit(1)).alias("n_files"),
@@ -67,14 +72,17 @@ def header_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip files lacking a start or end time column, which leave their archive out of the trip table."""
     return _base(spark, data_dir).rejected
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw field values of every trip record, bound to the header name at each position."""
     return read_trips_long(_base(spark, data_dir))
 
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw fields of every station record, quoted line breaks included."""
     return S.read_stations(_base(spark, data_dir))
 
 
@@ -82,10 +90,12 @@ def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed trip table: one row per data line, canonical columns, parsed times, cleaned codes."""
     return _base(spark, data_dir).conformed()
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw start or end time text with its parsed wall-clock value."""
     base = _base(spark, data_dir)
     both = base.headers.where((F.col("role") == "trips") & F.col("has_required"))
     lines = L.data_lines(base.lines, both)
@@ -101,18 +111,22 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All station records of each archive, unioned by column name and typed."""
     return S.union_stations(_base(spark, data_dir))
 
 
 def dedupe_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station rows kept once per archive, with how many copies each stood for."""
     return S.dedupe_stations(S.union_stations(_base(spark, data_dir)).drop("path", "first_line"))
 
 
 def conform_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station dimension: one row per distinct station row per archive."""
     return S.conform_stations(_base(spark, data_dir))
 
 
 def join_stations_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with start-station attributes (null-safe code match within the archive)."""
     base = _base(spark, data_dir)
     st = sized_broadcast(S.conform_stations(base))
     out = S.join_start_station(base.conformed(), st)
@@ -120,6 +134,7 @@ def join_stations_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_stations_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with start and end-station attributes; several matches multiply the trip."""
     base = _base(spark, data_dir)
     st = sized_broadcast(S.conform_stations(base))
     out = S.join_end_station(S.join_start_station(base.conformed(), st), st)
@@ -130,6 +145,7 @@ def join_stations_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date and time parts of each trip's start and end."""
     out = E.date_parts_only(_base(spark, data_dir).conformed())
     return out.select(
         "path", "line_no",
@@ -138,10 +154,12 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraction of the day elapsed at each trip's start and end."""
     return E.date_parts_only(_base(spark, data_dir).conformed()).select("path", "line_no", "start_time_ratio", "end_time_ratio")
 
 
 def day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ISO weekday of each trip's start and end."""
     return E.date_parts_only(_base(spark, data_dir).conformed()).select("path", "line_no", "start_day_of_week", "end_day_of_week")
 
 
@@ -155,6 +173,7 @@ def _start_dates(base: TripBase) -> DataFrame:
 
 
 def distinct_start_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trip start dates per system with their trip counts."""
     return _start_dates(_base(spark, data_dir))
 
 
@@ -163,19 +182,23 @@ def _region_dates(base: TripBase) -> DataFrame:
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest holiday ahead and behind (within 365 days) for each region and trip start date."""
     base = _base(spark, data_dir)
     return H.holiday_calendar(_region_dates(base), base.landing.holiday_dates)
 
 
 def next_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward holiday lookup for each region and trip start date."""
     return holiday_calendar(spark, data_dir).select("region", "dt", "next_delay", "next_holiday")
 
 
 def previous_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backward holiday lookup for each region and trip start date."""
     return holiday_calendar(spark, data_dir).select("region", "dt", "prev_delay", "prev_holiday")
 
 
 def add_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four holiday columns attached to each trip by its start date and region."""
     base = _base(spark, data_dir)
     reach = sized_broadcast(H.holiday_reach(base.landing.holiday_dates))
     trips = base.conformed().join(base.regions(), "system", "left").withColumn("start_dt", F.to_date("start_date"))
@@ -184,6 +207,7 @@ def add_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_holiday_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named holiday dates per region for 2018-2025 generated from statutory rules."""
     return H.expand_holiday_rules(Landing(spark, data_dir).holiday_rules, 2018, 2025)
 
 
@@ -202,10 +226,12 @@ ENRICH_COLUMNS = [
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis-ready trip table: stations, date parts and holiday distances per trip."""
     return E.enrich_base(_base(spark, data_dir), with_extras=False).select(*ENRICH_COLUMNS)
 
 
 def drop_spent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched schema, showing that raw timestamps and join keys are gone."""
     return E.spent_columns_report(E.enrich_base(_base(spark, data_dir), with_extras=True))
 
 
@@ -220,18 +246,22 @@ def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable trips: parsed, time-ordered, repeated lines counted once, with whole-second durations."""
     return _base(spark, data_dir).clean()
 
 
 def duplicate_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated trip records within a file and the same trip published in two files."""
     return Q.duplicate_trip_lines(_base(spark, data_dir).records())
 
 
 def late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip file, trips starting before the period its name covers."""
     return Q.late_trips(_base(spark, data_dir).clean())
 
 
 def null_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per system and column, how many fields are missing and by which token."""
     base = _base(spark, data_dir)
     trip_files = base.headers.where(F.col("role") == "trips").join(base.rejected.select("path"), "path", "left_anti")
     small = base.header_plan[1]
@@ -242,6 +272,7 @@ def null_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station names grouped when they differ only in case, spacing or Unicode form."""
     base = _base(spark, data_dir)
     trips = base.conformed()
     names = (
@@ -253,11 +284,13 @@ def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station codes with several distinct rows in an archive, and the trips they touch."""
     base = _base(spark, data_dir)
     return S.station_code_conflicts(S.conform_stations(base), base.conformed())
 
 
 def unmatched_station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip station codes with no station row in their archive."""
     base = _base(spark, data_dir)
     return S.unmatched_station_codes(base.conformed(), S.conform_stations(base))
 
@@ -266,63 +299,78 @@ def unmatched_station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and net flow per station and day."""
     return M.station_daily_activity(_base(spark, data_dir).clean())
 
 
 def station_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last active day of each station and its active-day count."""
     return M.station_activity_span(station_daily_activity(spark, data_dir))
 
 
 def station_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures of each station over the seven days ending on each active day."""
     return M.station_rolling_week(station_daily_activity(spark, data_dir))
 
 
 def od_matrix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin-destination trip counts and mean duration per system and month."""
     return M.od_matrix_monthly(_base(spark, data_dir).clean())
 
 
 def hourly_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trips per start hour and ISO weekday, the weekly demand shape."""
     return M.hourly_weekday_profile(_base(spark, data_dir).clean())
 
 
 def duration_stats_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact duration statistics per system and month, with nearest-rank percentiles."""
     return M.duration_stats_monthly(_base(spark, data_dir).clean())
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based duration percentiles per system and month."""
     return M.approx_duration_quantiles(_base(spark, data_dir).clean())
 
 
 def approx_distinct_stations_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based distinct start stations per system and day."""
     return M.approx_distinct_stations_daily(_base(spark, data_dir).clean())
 
 
 def heavy_hitter_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes carrying at least one percent of their system's trips."""
     return M.heavy_hitter_routes(_base(spark, data_dir).clean())
 
 
 def top_start_stations_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest start stations per system and month."""
     return M.top_start_stations_monthly(_base(spark, data_dir).clean())
 
 
 def top_routes_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most used routes per system and year, with median duration."""
     return M.top_routes_yearly(_base(spark, data_dir).clean())
 
 
 def round_trip_and_midnight_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of round trips and of trips crossing midnight per system and year."""
     return M.round_trip_and_midnight_share(_base(spark, data_dir).clean())
 
 
 def daily_system_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, active stations and ridden hours per system and day, with a holiday flag."""
     base = _base(spark, data_dir)
     return M.daily_system_totals(base.clean(), base.landing.holiday_dates, base.regions())
 
 
 def holiday_effect_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily trips on holidays relative to ordinary weekdays, per system and year."""
     return M.holiday_effect_ratio(daily_system_totals(spark, data_dir))
 
 
 def holiday_proximity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips by days to the nearest holiday, with trips per day."""
     base = _base(spark, data_dir)
     reach = sized_broadcast(H.holiday_reach(base.landing.holiday_dates))
     trips = base.clean().join(base.regions(), "system", "left").withColumn("start_dt", F.to_date("start_date"))
@@ -330,6 +378,7 @@ def holiday_proximity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member versus casual trip counts and the member share per system and year."""
     base = _base(spark, data_dir)
     riders = [c for c in ("is_member", "user_type", "member_type", "usertype", "member_casual") if c in base.extra_columns]
     return M.member_share(base.clean(riders))
@@ -345,40 +394,48 @@ def _described(t: Landing) -> DataFrame:
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source links of anchors carrying each system's class on fetched index pages."""
     t = Landing(spark, data_dir)
     return D.extract_links(t.index_pages, t.profiles)
 
 
 def extract_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source URLs from the keys of fetched bucket listings."""
     t = Landing(spark, data_dir)
     return D.extract_listing_keys(t.index_pages, t.profiles)
 
 
 def describe_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File name, archive id, extension and support of each discovered source."""
     return _described(Landing(spark, data_dir))
 
 
 def filter_by_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discovered sources mentioning any selected year (selection '2020, 2022-')."""
     years = D.years_of("2020, 2022-", THIS_YEAR)
     return D.filter_by_years(_described(Landing(spark, data_dir)), years).select("system", "url")
 
 
 def new_sources_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supported sources not yet finished in the ledger, one per archive."""
     t = Landing(spark, data_dir)
     return D.new_sources_only(_described(t), t.ledger)
 
 
 def plan_new_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list of an ingest run, with whether each archive has landed."""
     t = Landing(spark, data_dir)
     years = D.years_of("-", THIS_YEAR)
     return D.plan_new_sources(_described(t), t.ledger, years, L.list_files(t.landed_files))
 
 
 def current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest ledger entry per archive."""
     return LG.current_ledger(Landing(spark, data_dir).ledger)
 
 
 def stale_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger entries without landed files, repeated entries, and unrecorded landed archives."""
     t = Landing(spark, data_dir)
     landed = D.landed_archives(L.list_files(t.landed_files))
     return LG.stale_ledger_entries(t.ledger, landed, _described(t))
@@ -388,20 +445,24 @@ def stale_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of stations in each system's trip flow graph."""
     return G.pagerank(*G.trip_graph(_base(spark, data_dir).clean()))
 
 
 def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of each system's trip graph."""
     return G.connected_components(*G.trip_graph(_base(spark, data_dir).clean()))
 
 
 def bike_repositioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes moved between trips: the next start differs from the previous end."""
     base = _base(spark, data_dir)
     bikes = [c for c in MV.BIKE_COLUMNS if c in base.extra_columns]
     return MV.bike_repositioning(base.clean(bikes))
 
 
 def trip_distance_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Great-circle distance and mean speed of trips with known coordinates."""
     base = _base(spark, data_dir)
     coords = [c for c in ("start_lat", "start_lng", "end_lat", "end_lng") if c in base.extra_columns]
     return MV.trip_distance_speed(base.clean(coords), S.conform_stations(base))
@@ -431,21 +492,25 @@ def _write_and_read_back(spark: SparkSession, data_dir: str, max_rows: int | Non
 
 
 def write_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched trips written as partitioned CSV and read back."""
     out, schema = _write_and_read_back(spark, data_dir)
     back = W.read_trips_output(spark, out, schema, "csv")
     return back.select("system", "archive_id", "path", "line_no", "name", "name_end", "start_dt", "start_time_ratio", "next_holiday")
 
 
 def write_trips_capped(spark: SparkSession, data_dir: str, chunk_size: int = 400_000) -> DataFrame:
+    """Data rows per written CSV file when files are capped at chunk_size rows."""
     out, schema = _write_and_read_back(spark, data_dir, chunk_size)
     return W.rows_per_file(spark, out, schema, "csv").select("system", "archive_id", "file_rows")
 
 
 def output_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the enriched output per system and archive."""
     return W.output_summary(E.enrich_base(_base(spark, data_dir), with_extras=False))
 
 
 def ingest_new_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One incremental ingest run: archives written, with their row and column counts."""
     run = I.IngestRun(output=work_folder(spark, "ingest-output"), ledger=work_folder(spark, "ingest-ledger"))
     written, _report = I.ingest_new_archives(Landing(spark, data_dir), run, "-", THIS_YEAR)
     return written
@@ -462,12 +527,14 @@ def _holidays_by_system_date(base: TripBase, dates: DataFrame) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily departures per station with a forecast learned on earlier days."""
     base = _base(spark, data_dir)
     daily = M.station_daily_activity(base.clean())
     return ML.demand_forecast(daily, _holidays_by_system_date(base, daily))
 
 
 def rider_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out member-versus-casual predictions from a model trained on labeled trips."""
     base = _base(spark, data_dir)
     riders = [c for c in ("is_member", "user_type", "member_type", "usertype", "member_casual") if c in base.extra_columns]
     clean = base.clean(riders)
@@ -477,6 +544,7 @@ def rider_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations clustered by location and hourly departure shape."""
     base = _base(spark, data_dir)
     own = [c for c in ("start_lat", "start_lng") if c in base.extra_columns]
     clean = base.clean(own)
@@ -499,4 +567,5 @@ def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose duration is far above the typical one for their route and time of day."""
     return ML.duration_anomalies(_base(spark, data_dir).clean())
