@@ -313,6 +313,11 @@ def station_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.station_rolling_week(station_daily_activity(spark, data_dir))
 
 
+def station_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical hourly net gain or loss of bikes per station and weekday, for rebalancing crews."""
+    return M.station_hourly_balance(_base(spark, data_dir).clean())
+
+
 def od_matrix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin-destination trip counts and mean duration per system and month."""
     return M.od_matrix_monthly(_base(spark, data_dir).clean())

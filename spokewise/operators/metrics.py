@@ -253,3 +253,39 @@ def member_share(clean: DataFrame) -> DataFrame:
     )
     known = F.col("n_member") + F.col("n_casual")
     return out.withColumn("member_share", F.when(known > 0, F.col("n_member") / known))
+
+
+def station_hourly_balance(clean: DataFrame) -> DataFrame:
+    """Typical hourly gain or loss of bikes per station and ISO weekday, for rebalancing.
+
+    Each trip is a departure at its start hour and an arrival at its end hour.
+    Per (system, code, day_of_week, hour): departures, arrivals, net_flow =
+    arrivals - departures, and avg_net_flow = net_flow over the number of days
+    of that weekday on which the system had trips (days without events count 0).
+    """
+    events = clean.select(
+        "system",
+        F.explode(
+            F.array(
+                F.struct(F.col("start_station_code").alias("code"), F.col("start_date").alias("ts"),
+                         F.lit(1).alias("d"), F.lit(0).alias("a")),
+                F.struct(F.col("end_station_code").alias("code"), F.col("end_date").alias("ts"),
+                         F.lit(0).alias("d"), F.lit(1).alias("a")),
+            )
+        ).alias("e"),
+    ).select("system", "e.*").where(F.col("code").isNotNull())
+    counts = events.groupBy(
+        "system", "code", iso_weekday(F.col("ts")).alias("day_of_week"), F.hour("ts").alias("hour")
+    ).agg(F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals"))
+    days = (
+        clean.select("system", F.to_date("start_date").alias("dt"))
+        .distinct()
+        .groupBy("system", iso_weekday(F.col("dt")).alias("day_of_week"))
+        .agg(F.count(F.lit(1)).alias("n_days"))
+    )
+    out = counts.join(F.broadcast(days), ["system", "day_of_week"], "left")
+    net = F.col("arrivals") - F.col("departures")
+    return out.select(
+        "system", "code", F.col("day_of_week").cast("int"), F.col("hour").cast("int"), "departures", "arrivals",
+        net.alias("net_flow"), (net / F.coalesce(F.col("n_days"), F.lit(1))).alias("avg_net_flow"),
+    )

@@ -419,3 +419,21 @@ def test_trip_distance_speed(spark, small, clean_rows, conformed_rows):
         assert (got[k][1] is None) == (v is None)
         if v is not None:
             assert got[k][1] == pytest.approx(v, rel=1e-9, abs=1e-9)
+
+
+def test_station_hourly_balance(spark, small, clean_rows):
+    counts = collections.defaultdict(lambda: [0, 0])
+    for r in clean_rows:
+        if r[6] is not None:
+            counts[(r[0], r[6], r[4].isoweekday(), r[4].hour)][0] += 1
+        if r[7] is not None:
+            counts[(r[0], r[7], r[5].isoweekday(), r[5].hour)][1] += 1
+    days = collections.defaultdict(set)
+    for r in clean_rows:
+        days[(r[0], r[4].isoweekday())].add(r[4].date())
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in catalog.station_hourly_balance(spark, small).collect()}
+    assert set(got) == set(counts)
+    for k, (d, a) in counts.items():
+        n = len(days.get((k[0], k[2]), ())) or 1
+        assert got[k][:3] == (d, a, a - d)
+        assert got[k][3] == pytest.approx((a - d) / n)
