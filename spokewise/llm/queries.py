@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import bpe, exact, language
+from spokewise.llm import bpe, exact, language, licenses, passages
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,15 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
     return exact.exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier document has."""
+    docs = table(spark, data_dir, "documents")
+    left = passages.remove_passages(docs, passages.repeated_passages(docs))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices of every document."""
+    return licenses.summarize_licenses(licenses.scan_licenses(table(spark, data_dir, "documents")))
