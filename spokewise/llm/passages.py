@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.llm.storage import stored
 from spokewise.llm.words import as_signed, gram_hashes, mix, word_hashes
-from spokewise.operators.sizing import materialize
 
 _RUN = 8
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -74,12 +74,13 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                 )
 
     texts = docs.select("doc_id", "text")
-    stretches = materialize(texts.mapInArrow(cut, "doc_id bigint, anchor bigint, content bigint, first int, count int"))
-    kinds = stretches.groupBy("anchor", "content").agg(F.min("doc_id").alias("earliest"), F.count(F.lit(1)).alias("n"))
-    shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("n")).where("n > 1").drop("n")
-    compared = materialize(stretches.join(kinds.drop("n").join(shared, "anchor"), ["anchor", "content"]))
+    stretches = stored(texts.mapInArrow(cut, "doc_id bigint, anchor bigint, content bigint, first int, count int"))
+    shared = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") < F.max("content")).alias("differ")).where("n > 1").drop("n")
+    repeated = stored(stretches.join(shared, "anchor"))
+    earliest = repeated.groupBy("anchor", "content").agg(F.min("doc_id").alias("earliest"))
+    compared = stored(repeated.join(earliest, ["anchor", "content"]).drop("anchor", "content"))
     settled = compared.where("earliest < doc_id").select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("count") + window - 1).alias("stop"))
-    unsettled = compared.where("earliest = doc_id and kinds > 1").groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("at"))
+    unsettled = compared.where("earliest = doc_id and differ").groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("at"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +92,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                 columns = [pa.array(np.full(len(starts), doc)), pa.array(as_signed(hashes)), pa.array(as_signed(check)), pa.array(starts.astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "hash", "check", "start"])
 
-    single = materialize(texts.join(unsettled, "doc_id").mapInArrow(windows, "doc_id bigint, hash bigint, check bigint, start int"))
+    single = stored(texts.join(unsettled, "doc_id").mapInArrow(windows, "doc_id bigint, hash bigint, check bigint, start int"))
     earliest = single.groupBy("hash", "check").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").drop("latest")
     late = single.join(earliest, ["hash", "check"]).where("earliest < doc_id")
     return settled.unionByName(late.select("doc_id", "start", (F.col("start") + window).alias("stop")))

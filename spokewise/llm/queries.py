@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import bpe, exact, language, licenses, passages
+from spokewise.llm import bpe, exact, language, licenses, passages, similar
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices of every document."""
     return licenses.summarize_licenses(licenses.scan_licenses(table(spark, data_dir, "documents")))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies: nine tenths of all 3-word shingles in common."""
+    return similar.near_duplicates(table(spark, data_dir, "documents"), shingle_size=3, percent=90)
