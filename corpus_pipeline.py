@@ -1,10 +1,73 @@
-"""Training-corpus pipeline: the stages that turn raw documents into token ids."""
+"""Training-corpus pipeline: from raw documents to token ids.
+
+Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame that is written
+as Parquet and read again as the next stage's ``docs``. All but the last return the
+columns of ``documents`` (doc_id, text, lang, source, n_chars). Null and blank
+texts leave at the first stage. ``sf_dir`` holds the tables, ``labels`` among them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spokewise.llm import bpe, language, lines, mixing, similar
+from spokewise.llm.queries import TARGET_WEIGHTS, labelled_domains, table, tokenizer_definition
+from spokewise.llm.storage import stored
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-STAGES: list[tuple[str, Stage]] = []
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents that no language model accepts; the rest stay as they are."""
+    models = language.train_languages(docs)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    found = language.predict_languages(docs.withColumn("whole_text", F.col("text")), models, keep=("whole_text", *others))
+    return found.where("accepted").withColumnRenamed("whole_text", "text").select(*docs.columns)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cuts out lines that an earlier line nearly equals; documents with nothing left go."""
+    left = lines.remove_lines(docs, lines.repeated_lines(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    return left.where(F.length(F.trim("text")) > 0).select(*docs.columns)
+
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the document with the smallest doc_id of each group of near copies."""
+    groups = similar.near_duplicates(docs)
+    copies = stored(groups.where("component_id <> doc_id").select("doc_id"))
+    return docs.join(similar.few(copies), "doc_id", "left_anti").select(*docs.columns)
+
+
+def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Draws documents so that good, low and toxic text meet their target weights.
+
+    Rates near one count as one, so good documents are not lost by chance.
+    """
+    model = mixing.train_domains(docs, labelled_domains(spark, sf_dir))
+    rates = mixing.fit_rates(*mixing.domain_posteriors(docs, model), TARGET_WEIGHTS)
+    return mixing.draw(docs, rates.select("doc_id", "rate"), certain=0.3)
+
+
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of every document that is left."""
+    return bpe.encode_texts(docs, tokenizer_definition())
+
+
+STAGES: list[tuple[str, Stage]] = [
+    ("language", keep_known_languages),
+    ("lines", drop_repeated_lines),
+    ("near_copies", keep_one_of_near_copies),
+    ("mixing", mix_domains),
+    ("tokens", encode_tokens),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the ``documents`` of ``sf_dir``."""
+    docs = table(spark, sf_dir, "documents")
+    for _, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir))
+    return docs

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import bpe, exact, language, licenses, passages, similar
+from spokewise.llm import bpe, exact, language, licenses, lines, mixing, passages, similar
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,28 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies: nine tenths of all 3-word shingles in common."""
     return similar.near_duplicates(table(spark, data_dir, "documents"), shingle_size=3, percent=90)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier line nearly equals."""
+    docs = table(spark, data_dir, "documents")
+    return lines.remove_lines(docs.select("doc_id", "text"), lines.repeated_lines(docs))
+
+
+def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled documents as domains: toxic, low for poor quality, good."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low").when(F.col("quality") == 1, "good")
+    return table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
+
+
+#: The share of tokens that each domain should have in training.
+TARGET_WEIGHTS = {"good": 0.9, "low": 0.1, "toxic": 0.0}
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use every document so that good, low and toxic text meet their target weights."""
+    docs = table(spark, data_dir, "documents")
+    model = mixing.train_domains(docs, labelled_domains(spark, data_dir))
+    posteriors, domains = mixing.domain_posteriors(docs, model)
+    rated = mixing.fit_rates(posteriors, domains, TARGET_WEIGHTS)
+    return rated.select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), *(F.col("posterior")[i].alias(d) for i, d in enumerate(domains)), "rate")

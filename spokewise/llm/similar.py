@@ -79,7 +79,7 @@ def signatures(shingles: np.ndarray, band: SizeBand, number: int) -> np.ndarray:
     return np.unique(np.concatenate([whole, mix(sums[segment[loose]] - values[loose] + place[segment[loose]])]))
 
 
-def _few(rows: DataFrame) -> DataFrame:
+def few(rows: DataFrame) -> DataFrame:
     """Broadcasts a table of ids if it is small; else the join shuffles."""
     return F.broadcast(rows) if rows.count() <= _SMALL_ROWS else rows
 
@@ -96,14 +96,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
-    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")).join(_few(stored(pairs)), "a")
+    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")).join(few(stored(pairs)), "a")
     both = first.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
     return both.select("a", "b", "x", "y").mapInArrow(verify, "a bigint, b bigint")
 
 
 def _with_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     """The members of segments where documents of more than one group meet."""
-    roots = _few(components(links))
+    roots = few(components(links))
     found = members.join(roots.select(F.col("id").alias("doc_id"), "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     mixed = found.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
     return stored(found.join(mixed, "signature"))
@@ -111,7 +111,7 @@ def _with_groups(members: DataFrame, links: DataFrame) -> DataFrame:
 
 def _shared_shingles(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """``(doc_id, shared)``: how many shingles of a document occur in another of ``docs`` too."""
-    inside = sets.join(_few(docs), "doc_id").select("doc_id", F.explode("shingles").alias("shingle"))
+    inside = sets.join(few(docs), "doc_id").select("doc_id", F.explode("shingles").alias("shingle"))
     once = inside.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
     return once.groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone"))
 
@@ -153,7 +153,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     profiles = stored(docs.mapInArrow(profile, "doc_id bigint, n_shingles bigint, first bigint, second bigint, signatures array<bigint>"))
     key = ["n_shingles", "first", "second"]
     classes = stored(profiles.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id")))
-    distinct = profiles.join(_few(stored(classes.select(F.col("class_id").alias("doc_id")))), "doc_id")
+    distinct = profiles.join(few(stored(classes.select(F.col("class_id").alias("doc_id")))), "doc_id")
     signed = distinct.select("doc_id", F.explode("signatures").alias("signature"))
     buckets = signed.groupBy("signature").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").drop("last")
     members = stored(signed.join(buckets, "signature"))
@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
                 ends = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(lists)))], ["doc_id", "shingles"])
 
-    met = _few(stored(members.select("doc_id").distinct()))
+    met = few(stored(members.select("doc_id").distinct()))
     sets = stored(docs.join(met, "doc_id").mapInArrow(explode_sets, "doc_id bigint, shingles array<bigint>"))
 
     # every document against the hub that most of its segments have
@@ -177,9 +177,9 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     # those still apart, against the document there with the fewest shingles of its own
     apart = _with_groups(members.select("doc_id", "signature"), links)
     alone = _shared_shingles(sets, stored(apart.select("doc_id").distinct()))
-    sizes = profiles.select("doc_id", "n_shingles").join(_few(stored(apart.select("doc_id").distinct())), "doc_id")
+    sizes = profiles.select("doc_id", "n_shingles").join(few(stored(apart.select("doc_id").distinct())), "doc_id")
     facts = stored(sizes.join(alone, "doc_id", "left").select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared")).where(F.col("shared") * 100 >= F.col("n_shingles") * percent))
-    able = stored(apart.join(_few(facts), "doc_id"))
+    able = stored(apart.join(few(facts), "doc_id"))
     typical = able.groupBy("signature").agg(F.min_by("doc_id", F.struct(F.col("n_shingles") - F.col("shared"), "doc_id")).alias("hub"))
     by_hub = able.join(typical, "signature").where("doc_id <> hub").groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("n"))
     links = stored(links.unionByName(_similar(by_hub.groupBy(F.col("doc_id").alias("a")).agg(most("hub").alias("b")), sets, percent)))

@@ -20,7 +20,8 @@ FOLD[65:91] += 32
 _BLOCK = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = 0xD6E8FEB86659FD93
-_POWERS = np.cumprod(np.full(4096, _BASE, np.uint64), dtype=np.uint64)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+_POWERS, _INVERSES = (np.cumprod(np.full(1 << 16, x), dtype=np.uint64) for x in (_BASE, _INVERSE))
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -39,17 +40,21 @@ def _spans(data: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One hash per word: a polynomial over its bytes, then scrambled with its length."""
-    lengths = ends - starts
-    first = np.cumsum(lengths) - lengths
-    offset = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    values = data[np.repeat(starts, lengths) + offset].astype(np.uint64) + np.uint64(1)
-    values *= _POWERS[offset % len(_POWERS)] + (offset // len(_POWERS)).astype(np.uint64)
-    return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
+    """One hash per word: a polynomial over its bytes, then scrambled with its length.
 
+    Running sums give every word's share at once; multiplying by the inverse power
+    of its start makes the hash independent of where the word stands.
+    """
+    global _POWERS, _INVERSES
+    if len(data) >= len(_POWERS):
+        _POWERS, _INVERSES = (np.cumprod(np.full(2 * len(data), x), dtype=np.uint64) for x in (_BASE, _INVERSE))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _POWERS[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _INVERSES[starts] + (ends - starts).astype(np.uint64))
 
-def word_hashes(text: str | None, fold_case: bool = False, separators: np.ndarray = SPACE) -> np.ndarray:
-    """The hashes of a text's words in order; empty for null or blank texts.
+
+def placed_words(text: str | None, fold_case: bool = False, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a text's words in order, and the byte where each begins; empty for null or blank texts.
 
     Long texts are hashed in blocks that end at a separator, so memory stays
     bounded by the block or the longest word.
@@ -57,21 +62,25 @@ def word_hashes(text: str | None, fold_case: bool = False, separators: np.ndarra
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     if fold_case:
         data = FOLD[data]
-    found, at = [], 0
+    found, places, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
     while at < len(data):
         end = min(at + _BLOCK, len(data))
-        if end < len(data):
+        while end < len(data):
             cut = np.flatnonzero(separators[data[at:end]])
-            while not len(cut) and end < len(data):
-                end = min(end + _BLOCK, len(data))
-                cut = np.flatnonzero(separators[data[at:end]])
-            end = at + int(cut[-1]) + 1 if len(cut) and end < len(data) else end
-        block = data[at:end]
-        starts, ends = _spans(block, separators)
-        if len(starts):
-            found.append(_hash_spans(block, starts, ends))
+            if len(cut):
+                end = at + int(cut[-1]) + 1
+                break
+            end = min(end + _BLOCK, len(data))
+        starts, ends = _spans(data[at:end], separators)
+        found.append(_hash_spans(data[at:end], starts, ends))
+        places.append(starts + at)
         at = end
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+    return np.concatenate(found), np.concatenate(places)
+
+
+def word_hashes(text: str | None, fold_case: bool = False, separators: np.ndarray = SPACE) -> np.ndarray:
+    """The hashes of a text's words in order."""
+    return placed_words(text, fold_case, separators)[0]
 
 
 def gram_hashes(words: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
