@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.storage import stored
+from spokewise.llm.storage import discard, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -22,6 +22,8 @@ def components(edges: DataFrame) -> DataFrame:
         jump = roots.select(F.col("id").alias("root"), F.col("root").alias("above"))
         new = stored(lower.join(jump, "root").select("id", "old", F.least("root", "above").alias("root")))
         changed = not new.where("old <> root").isEmpty()
-        roots = new.drop("old")
+        discard(roots)
+        roots = new
         if not changed:
-            return roots
+            discard(both)
+            return roots.drop("old")

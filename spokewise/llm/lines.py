@@ -13,14 +13,16 @@ their members with each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.similar import few
-from spokewise.llm.storage import stored
+from spokewise.llm.storage import discard, stored
 from spokewise.llm.words import as_signed, mix, placed_words
 
 _TABLE_BITS = 24
@@ -96,8 +98,26 @@ def line_sets(text: str | None, rarity: np.ndarray) -> Iterator[tuple[np.ndarray
         yield numbers.astype(np.int64) + low, sizes, keys & np.uint64((1 << 50) - 1)
 
 
-def _earlier(a: str, b: str) -> Column:
-    return (F.col(f"{a}.doc_id") < F.col(f"{b}.doc_id")) | ((F.col(f"{a}.doc_id") == F.col(f"{b}.doc_id")) & (F.col(f"{a}.line") < F.col(f"{b}.line")))
+@dataclass(frozen=True)
+class LineIds:
+    """Lines as single numbers in order of doc_id, then line: cheap to compare and to combine before a shuffle."""
+
+    lines: int
+    wide: bool
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> LineIds:
+        last, low, high = lines.agg(F.max("line"), F.min("doc_id"), F.max("doc_id")).first()
+        size = (last or 0) + 1
+        return cls(size, max(abs(low or 0), abs(high or 0)) + 1 > 2**62 // size)
+
+    def number(self) -> Column:
+        doc = F.col("doc_id").cast("decimal(38,0)") if self.wide else F.col("doc_id")
+        return doc * F.lit(self.lines) + F.col("line")
+
+    def split(self, name: str) -> list[Column]:
+        line = F.pmod(F.col(name), F.lit(self.lines))
+        return [((F.col(name) - line) / self.lines if self.wide else F.expr(f"({name} - pmod({name}, {self.lines})) div {self.lines}")).cast("long").alias("doc_id"), line.cast("long").alias("line")]
 
 
 def _may_match(percent: int) -> Column:
@@ -106,31 +126,29 @@ def _may_match(percent: int) -> Column:
     return left * (100 + percent) >= (F.col("size") + F.col("size_2")) * percent
 
 
-def _matching(pairs: DataFrame, docs: DataFrame, rarity, percent: int) -> DataFrame:
+def _matching(pairs: DataFrame, docs: DataFrame, rarity: Broadcast, percent: int, ids: LineIds) -> DataFrame:
     """The later lines of the pairs (early, late) whose sets reach the similarity."""
     pairs = stored(pairs)
-    wanted = stored(pairs.select(F.col("early").alias("id")).unionByName(pairs.select(F.col("late").alias("id"))).distinct())
-    by_doc = stored(wanted.groupBy("id.doc_id").agg(F.collect_list("id.line").alias("wanted")))
+    wanted = pairs.select(F.col("early").alias("id")).unionByName(pairs.select(F.col("late").alias("id"))).distinct()
+    by_doc = stored(wanted.select(*ids.split("id")).groupBy("doc_id").agg(F.collect_list("line").alias("wanted")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = rarity.value
         for batch in batches:
-            ids, numbers, found = [], [], []
-            for doc, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
-                wanted = set(wanted)
+            for doc, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+                wanted = wanted.values.to_numpy()
                 for lines, sizes, tokens in line_sets(text.as_py(), table):
-                    for number, own in zip(lines.tolist(), np.split(tokens, np.cumsum(sizes)[:-1]), strict=True):
-                        if number in wanted:
-                            ids.append(doc)
-                            numbers.append(number)
-                            found.append(as_signed(own))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "line", "words"])
-
-    words = stored(docs.join(few(by_doc), "doc_id").select("doc_id", "text", "wanted").mapInArrow(sets, "doc_id bigint, line bigint, words array<bigint>"))
-    words = words.select(F.struct("doc_id", "line").alias("id"), "words")
-    both = pairs.join(words.select(F.col("id").alias("early"), F.col("words").alias("x")), "early").join(words.select(F.col("id").alias("late"), F.col("words").alias("y")), "late")
+                    use = np.isin(lines, wanted)
+                    ends = np.concatenate([[0], np.cumsum(sizes[use])]).astype(np.int32)
+                    words = pa.ListArray.from_arrays(pa.array(ends), pa.array(as_signed(tokens[np.repeat(use, sizes)])))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(use.sum(), doc)), pa.array(lines[use]), words], ["doc_id", "line", "words"])
+
+    words = stored(docs.join(few(by_doc), "doc_id").select("doc_id", "text", "wanted").mapInArrow(sets, "doc_id bigint, line bigint, words array<bigint>").select(ids.number().alias("id"), "words"))
+    both = words.withColumnsRenamed({"id": "late", "words": "y"}).join(few(pairs), "late").join(words.withColumnsRenamed({"id": "early", "words": "x"}), "early")
     overlap = F.size(F.array_intersect("x", "y"))
-    return both.where(overlap * 100 >= percent * (F.size("x") + F.size("y") - overlap)).select("late").distinct()
+    found = stored(both.where(overlap * 100 >= percent * (F.size("x") + F.size("y") - overlap)).select("late").distinct())
+    discard(pairs, by_doc, words)
+    return found
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
@@ -169,24 +187,30 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
                 yield pa.RecordBatch.from_arrays([*columns, *lists], ["doc_id", "line", "size", "digest", "words", "places"])
 
     lines = stored(docs.mapInArrow(profile, "doc_id bigint, line bigint, size int, digest bigint, words array<bigint>, places array<int>"))
-    firsts = lines.groupBy("digest", "size").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
-    again = few(stored(firsts.where("n > 1").drop("n")))
-    marked = stored(lines.join(again, ["digest", "size"], "left").select("*", F.struct("doc_id", "line").alias("id")).withColumn("copy", F.coalesce(F.col("id") != F.col("first"), F.lit(False))).drop("digest", "first"))
-    copies = marked.where("copy").select("doc_id", "line")
-
-    met = marked.where("not copy").select("id", "size", F.explode(F.arrays_zip("words", "places")).alias("w")).select("id", "size", F.col("w.words").alias("word"), F.col("w.places").alias("at"))
-    hubs = met.groupBy("word").agg(F.min(F.struct("id", "size", "at")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    ids = LineIds.of(lines)
+    numbered = lines.select(ids.number().alias("id"), "size", "digest", "words", "places")
+    again = stored(numbered.groupBy("digest", "size").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    repeats = F.coalesce(F.col("id") != F.col("first"), F.lit(False))
+    marked = numbered.join(few(again), ["digest", "size"], "left")
+    copies = stored(marked.where(repeats).select("id"))
+
+    place = F.struct("size", F.col("w.places").alias("at"))
+    met = marked.where(~repeats).select("id", "size", F.explode(F.arrays_zip("words", "places")).alias("w")).select("id", F.col("w.words").alias("word"), place.alias("place"))
+    met = met.select("id", "word", (F.col("place.size").cast("long") * 2**31 + F.col("place.at")).alias("place"))
+    hubs = met.groupBy("word").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
     met = stored(met.join(hubs, "word"))
-    to_hub = met.where(F.col("id") != F.col("hub.id")).select("id", "size", "at", F.col("hub.id").alias("early"), F.col("hub.size").alias("size_2"), F.col("hub.at").alias("at_2")).where(_may_match(percent))
-    shared = to_hub.groupBy("id", "early").agg(F.count(F.lit(1)).alias("n"))
-    late = stored(_matching(shared.groupBy(F.col("id").alias("late")).agg(F.max_by("early", "n").alias("early")), docs, rarity, percent))
+    shared = met.where("id <> hub").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("n"))
+    late = _matching(shared.groupBy(F.col("id").alias("late")).agg(F.max_by("hub", "n").alias("early")), docs, rarity, percent, ids)
+    discard(lines, again)
 
     # lines that their hub does not settle, against every earlier line they meet
-    left = met.drop("hub").join(few(late.select(F.col("late").alias("id"))), "id", "left_anti")
-    other = met.select("word", F.col("id").alias("early"), F.col("size").alias("size_2"), F.col("at").alias("at_2"))
-    pairs = left.join(other, "word").where(_earlier("early", "id") & _may_match(percent)).select("early", F.col("id").alias("late")).distinct()
-    near = late.unionByName(_matching(pairs, docs, rarity, percent)).distinct()
-    return copies.unionByName(near.select("late.doc_id", "late.line"))
+    size, at = F.expr("cast(place div 2147483648 as int)"), F.expr("cast(place % 2147483648 as int)")
+    left = met.where("id <> hub").join(few(late.select(F.col("late").alias("id"))), "id", "left_anti").select("word", "id", size.alias("size"), at.alias("at"))
+    other = met.select("word", F.col("id").alias("early"), size.alias("size_2"), at.alias("at_2"))
+    pairs = left.join(other, "word").where((F.col("early") < F.col("id")) & _may_match(percent)).select("early", F.col("id").alias("late")).distinct()
+    near = _matching(pairs, docs, rarity, percent, ids)
+    discard(met)
+    return copies.unionByName(late.unionByName(near).distinct().withColumnRenamed("late", "id")).select(*ids.split("id"))
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:

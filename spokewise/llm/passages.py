@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.storage import stored
+from spokewise.llm.storage import discard, stored
 from spokewise.llm.words import as_signed, gram_hashes, mix, word_hashes
 
 _RUN = 8
@@ -78,7 +78,9 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     shared = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") < F.max("content")).alias("differ")).where("n > 1").drop("n")
     repeated = stored(stretches.join(shared, "anchor"))
     earliest = repeated.groupBy("anchor", "content").agg(F.min("doc_id").alias("earliest"))
+    discard(stretches)
     compared = stored(repeated.join(earliest, ["anchor", "content"]).drop("anchor", "content"))
+    discard(repeated)
     settled = compared.where("earliest < doc_id").select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("count") + window - 1).alias("stop"))
     unsettled = compared.where("earliest = doc_id and differ").groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("at"))
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.components import components
-from spokewise.llm.storage import stored
+from spokewise.llm.storage import discard, stored
 from spokewise.llm.words import as_signed, gram_hashes, mix, word_hashes
 
 _GROWTH = 1.5
@@ -167,6 +167,8 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(lists)))], ["doc_id", "shingles"])
 
     met = few(stored(members.select("doc_id").distinct()))
+    sizes = stored(profiles.drop("signatures"))
+    discard(profiles)
     sets = stored(docs.join(met, "doc_id").mapInArrow(explode_sets, "doc_id bigint, shingles array<bigint>"))
 
     # every document against the hub that most of its segments have
@@ -177,8 +179,8 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     # those still apart, against the document there with the fewest shingles of its own
     apart = _with_groups(members.select("doc_id", "signature"), links)
     alone = _shared_shingles(sets, stored(apart.select("doc_id").distinct()))
-    sizes = profiles.select("doc_id", "n_shingles").join(few(stored(apart.select("doc_id").distinct())), "doc_id")
-    facts = stored(sizes.join(alone, "doc_id", "left").select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared")).where(F.col("shared") * 100 >= F.col("n_shingles") * percent))
+    own = sizes.select("doc_id", "n_shingles").join(few(stored(apart.select("doc_id").distinct())), "doc_id")
+    facts = stored(own.join(alone, "doc_id", "left").select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared")).where(F.col("shared") * 100 >= F.col("n_shingles") * percent))
     able = stored(apart.join(few(facts), "doc_id"))
     typical = able.groupBy("signature").agg(F.min_by("doc_id", F.struct(F.col("n_shingles") - F.col("shared"), "doc_id")).alias("hub"))
     by_hub = able.join(typical, "signature").where("doc_id <> hub").groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("n"))
@@ -190,9 +192,11 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     pairs = apart.join(other, "signature").where(_may_link(percent)).select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct()
     links = links.unionByName(_similar(pairs, sets, percent))
 
+    links = stored(links)
+    discard(sets, members, able)
     roots = components(links).select(F.col("id").alias("class_id"), "root")
     groups = classes.join(roots, "class_id", "left").select(*key, F.coalesce("root", "class_id").alias("component_id"))
-    return profiles.drop("signatures").join(groups, key, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sizes.join(groups, key, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def _may_link(percent: int) -> Column:

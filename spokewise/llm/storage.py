@@ -13,9 +13,24 @@ def stored(df: DataFrame) -> DataFrame:
     """Writes ``df`` once and reads it back, so later steps neither recompute it nor depend on its executors.
 
     Columnar files of ids, positions and hashes take about a third of the space of
-    a checkpoint. They stay in the folder that ``spark.checkpoint.dir`` names.
+    a checkpoint. They stay in the folder that ``spark.checkpoint.dir`` names until
+    ``discard`` removes them.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _paths[id(table)] = table, path
+    return table
+
+
+_paths: dict[int, tuple[DataFrame, str]] = {}
+
+
+def discard(*tables: DataFrame) -> None:
+    """Removes the files of tables that ``stored`` wrote, once no later step reads them."""
+    for table in tables:
+        _, path = _paths.pop(id(table))
+        spark = table.sparkSession
+        where = spark._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
