@@ -232,7 +232,7 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_spent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched schema, showing that raw timestamps and join keys are gone."""
-    return E.spent_columns_report(E.enrich_base(_base(spark, data_dir), with_extras=True))
+    return E.spent_columns_report(enrich_trips(spark, data_dir))
 
 
 # ---------------------------------------------------------------- data quality

@@ -66,3 +66,8 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
 def month_start(ts: Column) -> Column:
     """First day of the timestamp's month, as a date."""
     return F.trunc(F.to_date(ts), "month")
+
+
+def wall_clock_hour(ts: Column) -> Column:
+    """The start of a wall-clock timestamp's hour, without passing through the session's time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))

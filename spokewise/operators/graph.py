@@ -36,24 +36,6 @@ def trip_graph(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def trip_edges(clean: DataFrame) -> DataFrame:
-    """Directed weighted edges (system, src, dst, w) between different non-null codes."""
-    t = clean.where(
-        F.col("start_station_code").isNotNull() & F.col("end_station_code").isNotNull()
-        & (F.col("start_station_code") != F.col("end_station_code"))
-    )
-    return t.groupBy("system", F.col("start_station_code").alias("src"), F.col("end_station_code").alias("dst")).agg(
-        F.count(F.lit(1)).cast("double").alias("w")
-    )
-
-
-def trip_nodes(clean: DataFrame) -> DataFrame:
-    """Non-null codes used as start or end, per system."""
-    s = clean.select("system", F.col("start_station_code").alias("code"))
-    e = clean.select("system", F.col("end_station_code").alias("code"))
-    return s.unionByName(e).where(F.col("code").isNotNull()).distinct()
-
-
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -67,6 +49,7 @@ def pagerank(
     r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/out(u) + D/N). Iterates until the
     largest change in a round is below ``tol`` (tested every ``check_every``
     rounds); the distance to the fixed point is then below tol * d / (1 - d).
+    Raises ``RuntimeError`` if ``max_iter`` rounds do not get there.
     """
     nodes = nodes.select("system", "code")
     sizes = nodes.groupBy("system").agg(F.count(F.lit(1)).cast("double").alias("n"))
@@ -100,40 +83,41 @@ def pagerank(
             ).first()[0]
             ranks = new
             if delta is None or delta < tol:
-                break
+                return ranks
         else:
             ranks = new
-    return ranks
+    raise RuntimeError(f"PageRank did not converge in {max_iter} rounds")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest code of its undirected component, and the component size.
 
-    Minimum-label propagation: each round a node takes the least label among
-    itself and its neighbours; it stops when no label changes.
+    Each round a node takes the least label among itself and its neighbours, then
+    the label of the node that this label names. Long chains so shrink by half a
+    round; it ends only when no label changes.
     """
-    und = edges.select("system", "src", "dst").unionByName(
-        edges.select("system", F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    und = materialize(und)
+    und = materialize(
+        edges.select("system", "src", "dst")
+        .unionByName(edges.select("system", F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .distinct()
+    )
     labels = materialize(nodes.select("system", "code", F.col("code").alias("label")))
-    for _ in range(max_iter):
+    changed = True
+    while changed:
         nb = (
             und.join(labels.withColumnRenamed("code", "src"), ["system", "src"])
             .groupBy("system", F.col("dst").alias("code"))
             .agg(F.min("label").alias("nb"))
         )
+        lower = labels.join(nb, ["system", "code"], "left").select(
+            "system", "code", F.col("label").alias("old"), F.least("label", F.coalesce("nb", "label")).alias("label")
+        )
+        jump = labels.select("system", F.col("code").alias("label"), F.col("label").alias("above"))
         new = materialize(
-            labels.join(nb, ["system", "code"], "left").select(
-                "system", "code", F.least(F.col("label"), F.coalesce("nb", F.col("label"))).alias("label")
-            )
+            lower.join(jump, ["system", "label"]).select("system", "code", "old", F.least("label", "above").alias("label"))
         )
-        changed = new.join(labels.withColumnRenamed("label", "old"), ["system", "code"]).where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+        changed = not new.where("old <> label").isEmpty()
+        labels = new.drop("old")
     sizes = labels.groupBy("system", "label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, ["system", "label"]).select(
         "system", "code", F.col("label").alias("component"), "component_size"

@@ -27,6 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.datetimes import wall_clock_hour
 from spokewise.operators import stations as S
 from spokewise.operators.conform import TripBase
 from spokewise.plans.enrich import enrich
@@ -108,7 +109,7 @@ def hourly_batch(lines: DataFrame, batch_id: int, static: Landing, folders: Stre
     clean = base.clean().where(F.col("start_station_code").isNotNull())
     counts = clean.groupBy(
         "system", "archive_id", F.col("start_station_code").alias("code"),
-        F.date_trunc("hour", "start_date").cast("timestamp_ntz").alias("hour_start"),
+        wall_clock_hour(F.col("start_date")).alias("hour_start"),
     ).agg(F.count(F.lit(1)).alias("departures"))
     _write_batch(counts, folders.output, batch_id)
     lines.unpersist()

@@ -48,7 +48,7 @@ def test_expand_rules_known_dates(spark, small):
     assert ("XA-NO", dt.date(2024, 4, 1), "Easter Monday") in got
     # New Year 2022 fell on a Saturday: observed on Monday January 3.
     assert ("XA-NO", dt.date(2022, 1, 3), "New Year Day (observed)") in got
-    assert all(2018 <= d.year <= 2025 for _, d, _ in got if not _.endswith("(observed)")) or True
+    assert all(2018 <= d.year <= 2025 for _, d, name in got if not name.endswith("(observed)"))
     years = {d.year for _, d, _ in got}
     assert min(years) == 2018 and max(years) <= 2026
     assert out.count() == out.distinct().count()
