@@ -3,7 +3,9 @@
 A line is the set of its words. Words are ordered by how rare they are in the whole
 corpus, and two similar lines must share a word among their first few: only lines
 that meet there, of fitting lengths and at fitting positions, are compared. Words
-that occur once in the corpus cannot meet and are left out.
+that occur once in the corpus cannot meet and are left out. A sketch of 128 bits
+holds the parity of a line's words: two lines differ in at least as many words as
+their sketches in bits, which settles most comparisons without the words.
 
 Equal lines are settled by one small row each. The rest are first compared with the
 earliest line they meet, which settles groups of near copies without comparing
@@ -23,11 +25,11 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.similar import few
 from spokewise.llm.storage import discard, stored
-from spokewise.llm.words import as_signed, mix, placed_words
+from spokewise.llm.words import as_signed, joined_texts, mix, placed_words
 
 _TABLE_BITS = 24
 _CHUNK = 1 << 15
-_LINES = 1 << 14  # lines of one document handled at a time
+_LINES = 1 << 14  # lines handled at a time
 _HASH_BITS = 44
 _FLUSH = 1 << 22
 
@@ -52,8 +54,8 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
             return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(n)], ["bucket", "n"])
 
         for batch in batches:
-            for text in batch.column(0):
-                held.append(_bucket(placed_words(text.as_py(), fold_case=True)[0]).astype(np.int32))
+            for _, _, text in joined_texts(batch.column(0)):
+                held.append(_bucket(placed_words(text, fold_case=True)[0]).astype(np.int32))
                 size += len(held[-1])
                 if size > _FLUSH:
                     yield flush()
@@ -98,6 +100,13 @@ def line_sets(text: str | None, rarity: np.ndarray) -> Iterator[tuple[np.ndarray
         yield numbers.astype(np.int64) + low, sizes, keys & np.uint64((1 << 50) - 1)
 
 
+def parity(tokens: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """Two 64-bit halves of each set's sketch: every word flips one bit of the 128."""
+    place = mix(tokens, 16) >> np.uint64(57)
+    bit = np.uint64(1) << (place & np.uint64(63))
+    return [as_signed(np.bitwise_xor.reduceat(np.where(place >> np.uint64(6) == half, bit, np.uint64(0)), first)) for half in (0, 1)]
+
+
 @dataclass(frozen=True)
 class LineIds:
     """Lines as single numbers in order of doc_id, then line: cheap to compare and to combine before a shuffle."""
@@ -126,22 +135,33 @@ def _may_match(percent: int) -> Column:
     return left * (100 + percent) >= (F.col("size") + F.col("size_2")) * percent
 
 
-def _matching(pairs: DataFrame, docs: DataFrame, rarity: Broadcast, percent: int, ids: LineIds) -> DataFrame:
+def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (early, late) whose sketches leave the similarity possible."""
+    late = sketches.select(F.col("id").alias("late"), "size", "left", "right").join(few(stored(pairs)), "late")
+    both = late.join(sketches.select(F.col("id").alias("early"), *(F.col(c).alias(f"{c}_2") for c in ("size", "left", "right"))), "early")
+    apart = F.bit_count(F.col("left").bitwiseXOR(F.col("left_2"))) + F.bit_count(F.col("right").bitwiseXOR(F.col("right_2")))
+    return both.where(apart * (100 + percent) <= (F.col("size") + F.col("size_2")) * (100 - percent)).select("early", "late")
+
+
+def _matching(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, rarity: Broadcast, percent: int, ids: LineIds) -> DataFrame:
     """The later lines of the pairs (early, late) whose sets reach the similarity."""
-    pairs = stored(pairs)
+    pairs = stored(_near(pairs, sketches, percent))
     wanted = pairs.select(F.col("early").alias("id")).unionByName(pairs.select(F.col("late").alias("id"))).distinct()
     by_doc = stored(wanted.select(*ids.split("id")).groupBy("doc_id").agg(F.collect_list("line").alias("wanted")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = rarity.value
         for batch in batches:
-            for doc, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-                wanted = wanted.values.to_numpy()
-                for lines, sizes, tokens in line_sets(text.as_py(), table):
+            docs = batch.column(0).to_numpy()
+            for rows, begins, text in joined_texts(batch.column(1)):
+                lists = batch.column(2)[rows]
+                wanted = lists.flatten().to_numpy() + np.repeat(begins, lists.value_lengths().to_numpy())
+                for lines, sizes, tokens in line_sets(text, table):
                     use = np.isin(lines, wanted)
                     ends = np.concatenate([[0], np.cumsum(sizes[use])]).astype(np.int32)
                     words = pa.ListArray.from_arrays(pa.array(ends), pa.array(as_signed(tokens[np.repeat(use, sizes)])))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(use.sum(), doc)), pa.array(lines[use]), words], ["doc_id", "line", "words"])
+                    owner = np.searchsorted(begins, lines[use], "right") - 1
+                    yield pa.RecordBatch.from_arrays([pa.array(docs[rows][owner]), pa.array(lines[use] - begins[owner]), words], ["doc_id", "line", "words"])
 
     words = stored(docs.join(few(by_doc), "doc_id").select("doc_id", "text", "wanted").mapInArrow(sets, "doc_id bigint, line bigint, words array<bigint>").select(ids.number().alias("id"), "words"))
     both = words.withColumnsRenamed({"id": "late", "words": "y"}).join(few(pairs), "late").join(words.withColumnsRenamed({"id": "early", "words": "x"}), "early")
@@ -167,9 +187,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = rarity.value
         for batch in batches:
-            rows: list[list[np.ndarray]] = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for lines, sizes, tokens in line_sets(text.as_py(), table):
+            docs = batch.column(0).to_numpy()
+            for rows, begins, text in joined_texts(batch.column(1)):
+                for lines, sizes, tokens in line_sets(text, table):
                     first = np.cumsum(sizes) - sizes
                     digest = mix(np.add.reduceat(mix(tokens, 15), first))
                     at = np.arange(len(tokens)) - np.repeat(first, sizes)
@@ -178,17 +198,17 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
                     kept = np.add.reduceat(use, first, dtype=np.int64)
                     ok = (sizes >= min_words) & (kept > 0)
                     use &= np.repeat(ok, sizes)
-                    rows.append([np.full(ok.sum(), doc), lines[ok], sizes[ok], digest[ok], kept[ok], tokens[use], at[use]])
-            if rows:
-                ids, lines, sizes, digest, kept, tokens, at = (np.concatenate(c) for c in zip(*rows, strict=True))
-                ends = pa.array(np.concatenate([[0], np.cumsum(kept)]).astype(np.int32))
-                columns = [pa.array(ids), pa.array(lines), pa.array(sizes.astype(np.int32)), pa.array(as_signed(digest))]
-                lists = [pa.ListArray.from_arrays(ends, pa.array(as_signed(tokens))), pa.ListArray.from_arrays(ends, pa.array(at.astype(np.int32)))]
-                yield pa.RecordBatch.from_arrays([*columns, *lists], ["doc_id", "line", "size", "digest", "words", "places"])
-
-    lines = stored(docs.mapInArrow(profile, "doc_id bigint, line bigint, size int, digest bigint, words array<bigint>, places array<int>"))
+                    owner = np.searchsorted(begins, lines[ok], "right") - 1
+                    ends = pa.array(np.concatenate([[0], np.cumsum(kept[ok])]).astype(np.int32))
+                    columns = [docs[rows][owner], lines[ok] - begins[owner], sizes[ok].astype(np.int32), as_signed(digest[ok]), *(half[ok] for half in parity(tokens, first))]
+                    lists = [pa.ListArray.from_arrays(ends, pa.array(as_signed(tokens[use]))), pa.ListArray.from_arrays(ends, pa.array(at[use].astype(np.int32)))]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *lists], ["doc_id", "line", "size", "digest", "left", "right", "words", "places"])
+
+    schema = "doc_id bigint, line bigint, size int, digest bigint, left bigint, right bigint, words array<bigint>, places array<int>"
+    lines = stored(docs.mapInArrow(profile, schema))
     ids = LineIds.of(lines)
     numbered = lines.select(ids.number().alias("id"), "size", "digest", "words", "places")
+    sketches = stored(lines.select(ids.number().alias("id"), "size", "left", "right"))
     again = stored(numbered.groupBy("digest", "size").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     repeats = F.coalesce(F.col("id") != F.col("first"), F.lit(False))
     marked = numbered.join(few(again), ["digest", "size"], "left")
@@ -200,7 +220,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
     hubs = met.groupBy("word").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
     met = stored(met.join(hubs, "word"))
     shared = met.where("id <> hub").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("n"))
-    late = _matching(shared.groupBy(F.col("id").alias("late")).agg(F.max_by("hub", "n").alias("early")), docs, rarity, percent, ids)
+    late = _matching(shared.groupBy(F.col("id").alias("late")).agg(F.max_by("hub", "n").alias("early")), sketches, docs, rarity, percent, ids)
     discard(lines, again)
 
     # lines that their hub does not settle, against every earlier line they meet
@@ -208,8 +228,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
     left = met.where("id <> hub").join(few(late.select(F.col("late").alias("id"))), "id", "left_anti").select("word", "id", size.alias("size"), at.alias("at"))
     other = met.select("word", F.col("id").alias("early"), size.alias("size_2"), at.alias("at_2"))
     pairs = left.join(other, "word").where((F.col("early") < F.col("id")) & _may_match(percent)).select("early", F.col("id").alias("late")).distinct()
-    near = _matching(pairs, docs, rarity, percent, ids)
-    discard(met)
+    near = _matching(pairs, sketches, docs, rarity, percent, ids)
+    discard(met, sketches)
     return copies.unionByName(late.unionByName(near).distinct().withColumnRenamed("late", "id")).select(*ids.split("id"))
 
 

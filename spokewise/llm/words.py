@@ -7,7 +7,10 @@ the bytes, so every executor gives a word the same hash.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 #: The separators of ``[\x20\x09-\x0D]``.
 SPACE = np.zeros(256, bool)
@@ -17,7 +20,7 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32
 
-_BLOCK = 1 << 20
+_BLOCK = 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = 0xD6E8FEB86659FD93
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -83,6 +86,21 @@ def word_hashes(text: str | None, fold_case: bool = False, separators: np.ndarra
     return placed_words(text, fold_case, separators)[0]
 
 
+def joined_texts(texts: pa.Array, size: int = _BLOCK) -> Iterator[tuple[slice, np.ndarray, str]]:
+    """Texts joined by line breaks, about ``size`` characters at a time, so that short ones are handled together.
+
+    Gives the rows of each piece, the line at which every text begins in it, and the piece. Null is an empty text.
+    """
+    first, held, total = 0, [], 0
+    for row, text in enumerate(texts):
+        held.append(text.as_py() or "")
+        total += len(held[-1])
+        if total >= size or row == len(texts) - 1:
+            lines = np.array([t.count("\n") + 1 for t in held])
+            yield slice(first, row + 1), np.cumsum(lines) - lines, "\n".join(held)
+            first, held, total = row + 1, [], 0
+
+
 def gram_hashes(words: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
     """The hash of every run of ``size`` consecutive words, by doubling run lengths."""
     if len(words) < size:
