@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import text as T
 from spokewise.functions.datetimes import parse_wall_clock, whole_seconds_between
-from spokewise.operators.sizing import broadcast_if, checked_dimension, spread
+from spokewise.operators.sizing import broadcast_if, checked_dimension
 from spokewise.sources import landing as L
 from spokewise.tables import Landing
 
@@ -115,10 +115,10 @@ class TripBase:
         names = sorted({r["n"] for r in rows if r["n"]} - set(CANONICAL_TRIP_NAMES))
         return names
 
-    @cached_property
+    @property
     def lines(self) -> DataFrame:
-        """The landed lines, spread over the cores when the scan has few splits."""
-        return spread(self.landing.file_lines)
+        """The landed lines. Their splits follow the row groups and ``spark.sql.files.maxPartitionBytes``."""
+        return self.landing.file_lines
 
     def records(self) -> DataFrame:
         """Bound, conformed data lines of accepted trip files (internal columns kept)."""
@@ -170,12 +170,5 @@ def read_trips_long(base: TripBase) -> DataFrame:
     return lines.select(
         "path",
         "line_no",
-        F.posexplode("raw").alias("position", "column"),
-        "fields",
-    ).select(
-        "path",
-        "line_no",
-        F.col("position").cast("int").alias("position"),
-        "column",
-        F.get(F.col("fields"), F.col("position")).alias("value"),
-    )
+        F.posexplode(F.transform("raw", lambda name, i: F.struct(name.alias("column"), F.get("fields", i).alias("value")))).alias("position", "field"),
+    ).select("path", "line_no", F.col("position").cast("int").alias("position"), "field.column", "field.value")

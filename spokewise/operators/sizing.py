@@ -51,16 +51,3 @@ def checked_dimension(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
     """Broadcast hint for a frame derived from a dimension whose size was checked."""
     return F.broadcast(df) if small else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition a scan only when it has fewer splits than the cluster has cores.
-
-    Large inputs already arrive in many splits and are returned as they are;
-    a small or unsplittable file (one Parquet row group) is spread so the
-    parsing that follows runs on every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -18,23 +18,9 @@ from spokewise.sources import landing as L
 STATION_COLUMNS = ["system", "archive_id", "code", "name", "latitude", "longitude"]
 
 
-# Station files listed in the scan filter at most; beyond it only the semi-join filters.
-MAX_PUSHED_PATHS = 10_000
-
-
 def station_records(base: TripBase) -> DataFrame:
-    """Records of every station file (quoted line breaks joined), bound to their header.
-
-    Station files are few and small, so their paths (read from the materialized
-    header plan) go into the Parquet scan as an IN filter, letting row groups of
-    trip files be skipped by their statistics.
-    """
-    headers = base.headers.where(F.col("role") == "stations")
-    paths = [r["path"] for r in headers.select("path").limit(MAX_PUSHED_PATHS + 1).collect()]
-    lines = base.landing.file_lines
-    if len(paths) <= MAX_PUSHED_PATHS:
-        lines = lines.where(F.col("path").isin(paths))
-    return L.station_records(lines, headers)
+    """Records of every station file (quoted line breaks joined), bound to their header."""
+    return L.station_records(base.landing.file_lines, base.headers.where(F.col("role") == "stations"))
 
 
 def read_stations(base: TripBase) -> DataFrame:

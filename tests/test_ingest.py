@@ -86,3 +86,16 @@ def test_quarantine_table_written_with_run(spark, small):
     expected = catalog.trip_quarantine(spark, small)
     in_run = q.select("path", "line_no", "reason", "text")
     assert in_run.exceptAll(expected).count() == 0
+
+
+def test_emptied_archive_loses_its_old_rows(spark, small):
+    landing = Landing(spark, small)
+    run = I.IngestRun(output=tempfile.mkdtemp(prefix="out-"), ledger=tempfile.mkdtemp(prefix="ledger-") + "/ledger")
+    first, second = I.landed_archives(I.plan_run(landing, run, "-", 2024).where("system = 'cedar'"))[:2]
+    assert {r.n_rows > 0 for r in I.write_group(landing, [first, second], run)[0].collect()} == {True}
+    before = I.read_output(spark, run).where(f"archive_id = '{second[1]}'").count()
+    headers_only = landing.with_table("file_lines", landing.file_lines.where("line_no = 0"))
+    assert [r.n_rows for r in I.replace_archive(headers_only, run, *first).collect()] == [0]
+    left = I.read_output(spark, run).groupBy("archive_id").count().collect()
+    assert [(r[0], r[1]) for r in left] == [(second[1], before)]
+    assert first not in I.landed_archives(I.plan_run(landing, run, "-", 2024))

@@ -1,6 +1,8 @@
 """Physical plan shapes the jobs must keep at any scale."""
 
 from spokewise import catalog
+from spokewise.plans import ingest
+from spokewise.tables import Landing
 
 
 def plan_of(df):
@@ -22,9 +24,9 @@ def test_metrics_combine_before_shuffle(spark, small):
     assert "EvalPython" not in plan
 
 
-def test_station_scan_reads_only_station_files(spark, small):
-    plan = plan_of(catalog.conform_stations(spark, small))
-    assert "In(path," in plan
+def test_ingest_scans_only_the_planned_archives(spark, small):
+    base = ingest.archive_base(Landing(spark, small), [("alder", "2019")])
+    assert "StringStartsWith(path,/landing/alder/2019/)" in plan_of(base.lines)
 
 
 def test_calendar_join_is_broadcast(spark, small):
