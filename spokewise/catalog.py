@@ -534,7 +534,7 @@ def _holidays_by_system_date(base: TripBase, dates: DataFrame) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily departures per station with a forecast learned on earlier days."""
     base = _base(spark, data_dir)
-    daily = M.station_daily_activity(base.clean())
+    daily = materialize(ML.station_days(M.station_daily_activity(base.clean())))
     return ML.demand_forecast(daily, _holidays_by_system_date(base, daily))
 
 
@@ -567,7 +567,7 @@ def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = ML.station_profiles(clean, coords.unionByName(
         clean.select("system", F.col("start_station_code").alias("code"), F.lit(None).cast("double").alias("lat"),
                      F.lit(None).cast("double").alias("lon")).where(F.col("code").isNotNull()).distinct()
-    )).na.fill(0.0, ["lat", "lon"])
+    ))
     return ML.station_clusters(profiles)
 
 

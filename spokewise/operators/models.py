@@ -34,15 +34,24 @@ def _split_flag(key_cols: list[str], fraction: float = HELD_OUT_FRACTION) -> F.C
     return (F.abs(F.xxhash64(*key_cols)) % 1000) < int(fraction * 1000)
 
 
+def station_days(daily: DataFrame) -> DataFrame:
+    """Departures on every day from a station's first active day to its last, days without any included."""
+    keys = ["system", "code", "dt"]
+    span = daily.groupBy("system", "code").agg(F.sequence(F.min("dt"), F.max("dt")).alias("days"))
+    days = span.select("system", "code", F.explode("days").alias("dt"))
+    return days.join(daily.select(*keys, "departures"), keys, "left").na.fill(0, ["departures"])
+
+
 def demand_forecast(daily: DataFrame, holidays_by_date: DataFrame, holdout_days: int = 60) -> DataFrame:
     """Forecast departures per (system, code, dt).
 
-    ``daily`` has (system, code, dt, departures); ``holidays_by_date`` has
+    ``daily`` has (system, code, dt, departures) with the days without departures
+    (see ``station_days``); ``holidays_by_date`` has
     (system, dt, next_delay, prev_delay). A station's mean departures over the
     training days is a feature, so unseen stations fall back to the system mean.
     Returns system, code, dt, departures, predicted, split ('train'/'test').
     """
-    dep = daily.where(F.col("departures") > 0).select("system", "code", "dt", "departures")
+    dep = daily.select("system", "code", "dt", "departures")
     last = dep.groupBy("system").agg(F.max("dt").alias("last_dt"))
     d = dep.join(F.broadcast(last), "system").withColumn(
         "split", F.when(F.col("dt") > F.date_sub("last_dt", holdout_days), "test").otherwise("train")
@@ -134,13 +143,19 @@ def station_profiles(clean: DataFrame, coords: DataFrame) -> DataFrame:
 
 
 def station_clusters(profiles: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
-    """K-means per system over standardized location and hourly shape; one row per station."""
+    """K-means per system over standardized location and hourly shape; one row per station.
+
+    A station without coordinates counts as standing at its system's mean location, so
+    systems that publish none are clustered by usage alone. Its ``lat`` and ``lon`` stay null.
+    """
     hours = [f"h{h}" for h in range(24)]
-    assembler = VectorAssembler(inputCols=["lat", "lon", *hours], outputCol="raw", handleInvalid="skip")
+    assembler = VectorAssembler(inputCols=["at_lat", "at_lon", *hours], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     out = None
     # K-means passes over its input many times; the profiles are one row per station.
-    profiles = materialize(profiles)
+    means = profiles.groupBy("system").agg(F.avg("lat").alias("mean_lat"), F.avg("lon").alias("mean_lon"))
+    placed = {f"at_{c}": F.coalesce(c, f"mean_{c}", F.lit(0.0)) for c in ("lat", "lon")}
+    profiles = materialize(profiles.join(F.broadcast(means), "system").withColumns(placed))
     systems = [r["system"] for r in profiles.select("system").distinct().collect()]
     for system in sorted(systems):
         part = profiles.where(F.col("system") == system)

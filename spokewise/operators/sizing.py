@@ -1,8 +1,8 @@
 """Size-checked broadcasts and lineage cuts for dimension tables.
 
 A dimension (file headers, stations, the holiday calendar) is materialized once
-with a reliable checkpoint, counted, and only then broadcast when its row count
-is under a limit. Above the limit the join is left to a shuffle join, where
+with a reliable checkpoint, measured, and only then broadcast when its size in
+bytes is under a limit. Above the limit the join is left to a shuffle join, where
 adaptive execution splits skewed partitions.
 """
 
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from spokewise.session import checkpoint_root
 
-# Rows above which a dimension is not broadcast (tens of MB for station-sized rows).
-DEFAULT_BROADCAST_ROWS = 500_000
+# Size in memory, as compressed columns, above which a dimension is not broadcast.
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -23,29 +23,30 @@ def materialize(df: DataFrame) -> DataFrame:
     The frame is cached while it is checkpointed, so it is computed once (a
     reliable checkpoint otherwise recomputes its input to write it).
     """
-    return _materialize_counted(df)[0]
+    return _materialize_measured(df)[0]
 
 
-def _materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+def _materialize_measured(df: DataFrame) -> tuple[DataFrame, int]:
     checkpoint_root(df.sparkSession)
     cached = df.persist()
     try:
-        n = cached.count()
-        return cached.checkpoint(eager=True), n
+        cached.count()
+        size = cached.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return cached.checkpoint(eager=True), int(size)
     finally:
         cached.unpersist()
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialize a dimension and hint a broadcast only if it has at most ``max_rows`` rows."""
-    frozen, small = checked_dimension(df, max_rows)
+def sized_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize a dimension and hint a broadcast only if it takes at most ``max_bytes``."""
+    frozen, small = checked_dimension(df, max_bytes)
     return F.broadcast(frozen) if small else frozen
 
 
-def checked_dimension(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def checked_dimension(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """Materialize a dimension; return it with whether it is small enough to broadcast."""
-    frozen, n = _materialize_counted(df)
-    return frozen, n <= max_rows
+    frozen, size = _materialize_measured(df)
+    return frozen, size <= max_bytes
 
 
 def broadcast_if(df: DataFrame, small: bool) -> DataFrame:

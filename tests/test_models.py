@@ -26,8 +26,10 @@ def test_demand_forecast_beats_training_mean(spark, medium):
         F.count(F.lit(1)),
     ).first()
     assert n > 0
-    assert mae <= base * 1.05
+    assert mae < base * 0.98
     assert f.where("predicted < 0").count() == 0
+    spans = f.groupBy("system", "code").agg((F.datediff(F.max("dt"), F.min("dt")) + 1 - F.count("dt")).alias("gaps"))
+    assert spans.where("gaps <> 0").count() == 0
 
 
 def test_rider_model_no_worse_than_majority(spark, medium):
@@ -44,6 +46,9 @@ def test_station_clusters_cover_stations(spark, small):
     codes = {(r[0], r[6]) for r in brute.clean(small) if r[6] is not None}
     assert {(r["system"], r["code"]) for r in got} == codes
     assert all(0 <= r["cluster"] < 5 for r in got)
+    unplaced = [r for r in got if r["system"] == "birch"]  # its files hold no coordinates
+    assert {(r["lat"], r["lon"]) for r in unplaced} == {(None, None)}
+    assert len({r["cluster"] for r in unplaced}) > 1
 
 
 def test_duration_anomalies_restated(spark, small):
