@@ -75,8 +75,9 @@ class TripBase:
     broadcast); every frame built from it is lazy.
     """
 
-    def __init__(self, landing: Landing, root: str = L.DEFAULT_ROOT):
+    def __init__(self, landing: Landing, root: str = L.DEFAULT_ROOT, aliases: dict[str, tuple[str, ...]] | None = None):
         self.landing = landing
+        self.aliases = aliases
         self.root = root
 
     @cached_property
@@ -86,7 +87,7 @@ class TripBase:
     @cached_property
     def header_plan(self) -> tuple[DataFrame, bool]:
         """The materialized header plan and whether it is small enough to broadcast."""
-        return checked_dimension(L.file_headers(self.landing.file_lines, self.roles))
+        return checked_dimension(L.file_headers(self.landing.file_lines, self.roles, self.aliases))
 
     @cached_property
     def headers(self) -> DataFrame:

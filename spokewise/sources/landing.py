@@ -80,18 +80,19 @@ def classify_files(landed_files: DataFrame, profiles: DataFrame, root: str = DEF
     return files.join(rules, "system", "left").select("path", "system", "archive_id", role.cast("string").alias("role"))
 
 
-def file_headers(file_lines: DataFrame, roles: DataFrame) -> DataFrame:
+def file_headers(file_lines: DataFrame, roles: DataFrame, aliases: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """One row per trip or station file with its header, parsed.
 
     Columns: path, system, archive_id, role, header (BOM removed), raw (header
     names, unquoted), normalized, names (conformed), has_required. This is the
-    per-file read plan: a data line's fields are bound by these names.
+    per-file read plan: a data line's fields are bound by these names. ``aliases``
+    (canonical name to further header names) adds to the standard map.
     """
     heads = file_lines.where(F.col("line_no") == 0).select("path", T.strip_bom(F.col("text")).alias("header"))
     files = roles.where(F.col("role").isNotNull())
     raw = T.split_csv(F.col("header"))
     normalized = F.transform(F.col("raw"), T.normalize_name)
-    names = F.transform(F.col("normalized"), lambda c: T.conform_name(c))
+    names = F.transform(F.col("normalized"), lambda c: T.conform_name(T.conform_name(c), aliases) if aliases else T.conform_name(c))
     has_both = F.array_contains(F.col("names"), "start_date") & F.array_contains(F.col("names"), "end_date")
     return (
         files.join(heads, "path", "left")

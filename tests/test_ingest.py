@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+import pytest
+
 from spokewise import catalog
 from spokewise.plans import ingest as I
 from spokewise.sources import writer as W
@@ -99,3 +101,18 @@ def test_emptied_archive_loses_its_old_rows(spark, small):
     left = I.read_output(spark, run).groupBy("archive_id").count().collect()
     assert [(r[0], r[1]) for r in left] == [(second[1], before)]
     assert first not in I.landed_archives(I.plan_run(landing, run, "-", 2024))
+
+
+def test_own_aliases_rescue_a_rejected_archive_of_one_system(spark, small):
+    landing = Landing(spark, small)
+    bad = {r.archive_id for r in catalog.rejected_archives(spark, small).where("system = 'birch'").collect()}
+    more = {"start_date": ("start_time",), "end_date": ("end_time",)}
+    folder = tempfile.mkdtemp(prefix="aliases-")
+    run = I.IngestRun(output=f"{folder}/out", ledger=f"{folder}/ledger", systems=["birch"], aliases=more)
+    written, _ = I.ingest_new_archives(landing, run, "2024", 2024)
+    rows = {(r.system, r.archive_id): r.n_rows for r in written.collect()}
+    assert {system for system, _ in rows} == {"birch"}
+    read = bad & {archive for _, archive in rows}
+    assert read and all(rows["birch", archive] > 0 for archive in read)
+    with pytest.raises(ValueError, match="birch"):
+        I.plan_run(landing, I.IngestRun(folder, folder, systems=["elm"]))
