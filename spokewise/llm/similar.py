@@ -2,10 +2,10 @@
 
 The universe of shingles is hashed into segments. Two sets that are similar enough
 differ in fewer shingles than there are segments, so they agree on a whole segment:
-equal segments of sets of like size are the only candidates. Where a corpus is so
-large that short segments would agree by chance, neighbouring segments are merged
-and matched with one shingle left out; which of the two is cheaper is worked out
-for each size band from the number of documents in it.
+equal segments of sets of like size are the only candidates. Where blank segments
+would agree by chance, there are some more segments than that, or neighbouring
+ones are merged and matched with one shingle left out; what is cheapest is worked
+out for each size band from the number of documents in it.
 
 Linked documents form groups, and a group of many near copies must not be compared
 pair by pair. Each document is compared first with one hub of its segments, then
@@ -44,16 +44,34 @@ class SizeBand:
     merged: int
 
 
+def most_different(size: int, high: int, percent: int) -> int:
+    """How many shingles at most a set and a similar one of up to ``high`` shingles do not share."""
+    return (size + min(high, 100 * size // percent)) * (100 - percent) // (100 + percent)
+
+
+def _cost(high: int, segments: int, spare: int, merged: bool, rows: int) -> float:
+    """The expected work for one set: its signatures, and the sets it meets only because both have blank segments."""
+    width = 2 if merged else 1
+    mean, places = high * width / segments, segments / width
+    blank = math.exp(-mean) * (1 + mean if merged else 1)
+    often = places * blank
+    emitted = math.erfc((spare / width - 0.5 - often) / math.sqrt(2 * often + 1e-9)) / 2
+    return places * (1 + mean if merged else 1) + _PAIR_COST * places * (blank * emitted) ** 2 * rows / 2
+
+
 def allocate(percent: int, counts: dict[int, int], largest: int = 1 << 40) -> list[SizeBand]:
-    """The cheaper allocation for every size band; ``counts`` has documents by their rough size's power of two."""
+    """The cheapest allocation for every size band; ``counts`` has documents by their rough size's power of two.
+
+    Segments beyond the number of possible differences make similar sets agree on
+    several, so that blank ones seldom need to be looked at.
+    """
     bands, low = [], 1
     while low <= largest:
         high = max(low, int(low * _GROWTH) - 1)
-        segments = 2 * high * (100 - percent) // (100 + percent) + 1
-        rows, mean = counts.get(int(math.log2(high)), 0), (low + high) / 2 / segments
-        plain = segments * (1 + rows / 2 * _PAIR_COST * math.exp(-2 * mean))
-        merged = segments / 2 * (2 * mean + 1 + rows / 2 * _PAIR_COST * math.exp(-4 * mean) * (1 + 4 * mean))
-        bands.append(SizeBand(low, high, segments, segments // 2 if merged < plain else 0))
+        differ, rows = most_different(high, high, percent), counts.get(int(math.log2(high)), 0)
+        spares = {1, 2, 3, 4} | {1 + differ * k // 50 for k in range(8)}
+        _, spare, merged = min((_cost(high, differ + s, s, m, rows), s, m) for s in spares for m in (False, True))
+        bands.append(SizeBand(low, high, differ + spare, (differ + spare) // 2 if merged else 0))
         low = high + 1
     return bands
 
@@ -64,21 +82,35 @@ def shingles_of(text: str | None, size: int) -> np.ndarray:
     return np.unique(gram_hashes(words, min(size, len(words)), 8)) if len(words) else words
 
 
-def signatures(shingles: np.ndarray, band: SizeBand, number: int) -> np.ndarray:
-    """What a set is found by in one size band."""
+def signatures(shingles: np.ndarray, band: SizeBand, number: int, percent: int) -> np.ndarray:
+    """What a set is found by in one size band.
+
+    Similar sets agree on at least as many segments as exceed their differences. A set
+    with fewer blank segments than that agrees on one with shingles, and needs no
+    signatures of blank ones. A merged segment counts twice, and as blank if leaving
+    out one shingle can empty it.
+    """
     values = mix(shingles, 9)
     segment = (mix(shingles, 10) >> np.uint64(20)) % np.uint64(band.segments)
     segment = np.where(segment < 2 * band.merged, segment // 2, segment - band.merged).astype(np.int64)
     sums = np.zeros(band.segments - band.merged, np.uint64)
     np.add.at(sums, segment, values)
+    held = np.bincount(segment, minlength=len(sums))
+    blank = 2 * np.count_nonzero(held[: band.merged] <= 1) + np.count_nonzero(held[band.merged :] == 0)
+    all_needed = blank >= band.segments - most_different(len(shingles), band.high, percent)
     place = mix(np.arange(len(sums), dtype=np.uint64) + np.uint64(number << 40), 11)
-    whole = mix(sums + place)
+    whole = mix(sums + place)[all_needed | (held > 0)]
     if not band.merged:
         return whole
-    loose = segment < band.merged
+    loose = (segment < band.merged) & (all_needed | (held[segment] > 1))
     return np.unique(np.concatenate([whole, mix(sums[segment[loose]] - values[loose] + place[segment[loose]])]))
 
 
+def bands_of(size: int, lows: np.ndarray, percent: int) -> range:
+    """The bands that a set of ``size`` shingles is indexed in: its own, and those of similar larger sets."""
+    return range(int(np.searchsorted(lows, size, "right")) - 1, int(np.searchsorted(lows, 100 * size // percent, "right")))
+
+
 def few(rows: DataFrame) -> DataFrame:
     """Broadcasts a table of ids if it is small; else the join shuffles."""
     return F.broadcast(rows) if rows.count() <= _SMALL_ROWS else rows
@@ -137,12 +169,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
                 part, rows = batch.slice(at, 1000), []
                 for text in part.column(1):
                     found = shingles_of(text.as_py(), shingle_size)
-                    own: list[np.ndarray] = []
-                    if len(found):
-                        k = int(np.searchsorted(lows, len(found), "right")) - 1
-                        own = [signatures(found, bands[k], k)]
-                        if 100 * len(found) >= percent * bands[k + 1].low:
-                            own.append(signatures(found, bands[k + 1], k + 1))
+                    own = [signatures(found, bands[k], k, percent) for k in bands_of(len(found), lows, percent)] if len(found) else []
                     digest = [int(mix(found, seed).sum(dtype=np.uint64).astype(np.int64)) for seed in (12, 13)]
                     rows.append((len(found), *digest, as_signed(np.concatenate(own)) if own else np.empty(0, np.int64)))
                 size, first, second, lists = zip(*rows, strict=True)

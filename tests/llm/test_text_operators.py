@@ -1,11 +1,13 @@
 """Each text operator against plain Python on small rows, odd ones included."""
 
+import dataclasses
 import hashlib
 import itertools
 import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from spokewise.llm import bpe, chat, exact, imatch, language, licenses, lines, mixing, passages, similar
@@ -74,6 +76,25 @@ def test_near_duplicates_find_every_link(docs, texts, pair_cost, monkeypatch):
     assert found == {i: (len(sets[i]), root[i]) for i in texts}
 
 
+@pytest.mark.parametrize("merged", [False, True], ids=["exact segments", "one-deletion segments"])
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_similar_sets_share_a_signature(percent, merged):
+    rng = np.random.default_rng(percent)
+    bands = [dataclasses.replace(b, merged=b.segments // 2 if merged else 0) for b in similar.allocate(percent, {k: 10**5 for k in range(12)}, 4000)]
+    lows = np.array([b.low for b in bands])
+
+    def found(shingles):
+        return {int(s) for k in similar.bands_of(len(shingles), lows, percent) for s in similar.signatures(shingles, bands[k], k, percent)}
+
+    for _ in range(1500):
+        pool = rng.integers(0, 2**63, 2000, dtype=np.uint64)
+        both = int(np.exp(rng.uniform(0, 6)))
+        differ = both * (100 - percent) // percent
+        lost = int(rng.integers(0, differ + 1))
+        first, second = np.sort(pool[: both + lost]), np.sort(np.concatenate([pool[:both], pool[1000 : 1000 + differ - lost]]))
+        assert found(first) & found(second), (both, differ, lost)
+
+
 def test_near_duplicates_of_nothing(no_docs):
     assert similar.near_duplicates(no_docs).count() == 0
 
