@@ -13,24 +13,33 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.storage import stored
 
+
 def features_of(text: Column) -> Column:
     """A text's words in lower case and its different runs of other signs; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
     return F.concat(F.array_remove(F.split(F.lower(text), r"[^\p{L}]+"), ""), F.array_distinct(F.array_remove(F.split(text, r"[\p{L}\s]+"), "")))
 
 
-def train_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = 20_000) -> PipelineModel:
+def telling_words(rows: DataFrame, share: float, max_words: int) -> list[str]:
+    """The words in at least ``share`` of all ``words`` lists, at most ``max_words``; runs of over 100 signs are no words."""
+    least = share * rows.count()
+    found = rows.select(F.explode(F.array_distinct("words")).alias("word")).where(F.length("word") <= 100).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return [r.word for r in found.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(max_words).select("word").collect()]
+
+
+def train_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = 20_000, word_share: float = 0.0015, max_words: int = 1 << 16) -> PipelineModel:
     """A text classifier for the domains of ``labelled`` (doc_id, domain).
 
     Fits on at most about ``max_rows`` labelled documents, picked by a hash of
-    doc_id. Rows with null domain teach nothing; null texts count as empty.
+    doc_id, and on the ``max_words`` most common words that ``word_share`` of them have.
+    Rows with null domain teach nothing; null texts count as empty.
     Raises ``ValueError`` if nothing is labelled.
     """
     labelled = labelled.where(F.col("domain").isNotNull()).select("doc_id", "domain")
@@ -39,9 +48,10 @@ def train_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = 20_000)
         raise ValueError("no labelled documents to learn from")
     picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * max_rows / total)
     rows = stored(docs.select("doc_id", features_of(F.col("text")).alias("words")).join(picked, "doc_id"))
+    vocabulary = telling_words(rows, word_share, max_words) or [""]  # a word that no text has
     steps = [
         StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16, binary=True),
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True),
         LogisticRegression(regParam=0.001, elasticNetParam=1.0, maxIter=40, family="multinomial", standardization=False),
     ]
     return Pipeline(stages=steps).fit(rows)
@@ -52,9 +62,9 @@ def domain_posteriors(docs: DataFrame, model: PipelineModel) -> tuple[DataFrame,
 
     Null and empty texts have no tokens and the classifier's prior.
     """
-    indexer, hashing, classifier = model.stages
+    indexer, vectors, classifier = model.stages
     rows = docs.select("doc_id", features_of(F.col("text")).alias("words"))
-    scored = classifier.transform(hashing.transform(rows))
+    scored = classifier.transform(vectors.transform(rows))
     return scored.select("doc_id", F.size("words").cast("double").alias("n_tokens"), vector_to_array("probability").alias("posterior")), list(indexer.labels)
 
 

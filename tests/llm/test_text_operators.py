@@ -195,3 +195,12 @@ def test_rates_meet_reachable_targets(spark):
     totals = [sum(r.rate * r.n_tokens * r.posterior[k] for r in rated) for k in (0, 1)]
     assert totals == pytest.approx([10_000, 10_000], rel=1e-3)
     assert min(r.rate for r in rated) >= 0
+
+
+def test_domains_without_common_words(spark):
+    rows = [(1, None), (2, ""), (3, "x" * 500), (4, " ")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labelled = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (4, None)], "doc_id bigint, domain string")
+    posteriors, domains = mixing.domain_posteriors(docs, mixing.train_domains(docs, labelled))
+    assert domains == ["a", "b"]
+    assert all(r.posterior == pytest.approx([2 / 3, 1 / 3], abs=0.01) for r in posteriors.collect())
