@@ -42,13 +42,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draws documents so that good, low and toxic text meet their target weights.
+    """Keeps good documents, and draws low and toxic ones down to their target weights.
 
-    Rates near one count as one, so good documents are not lost by chance.
+    Low text that is too scarce for its weight stays whole and falls short of it.
     """
     model = mixing.train_domains(docs, labelled_domains(spark, sf_dir))
-    rates = mixing.fit_rates(*mixing.domain_posteriors(docs, model), TARGET_WEIGHTS)
-    return mixing.draw(docs, rates.select("doc_id", "rate"), certain=0.3)
+    rates = mixing.fit_rates(*mixing.domain_posteriors(docs, model), TARGET_WEIGHTS, in_full="good")
+    return mixing.draw(docs, rates.select("doc_id", "rate"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

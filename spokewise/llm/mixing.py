@@ -73,13 +73,16 @@ def _sums(rows: DataFrame, values: list[Column]) -> np.ndarray:
     return np.array([x or 0.0 for x in found])
 
 
-def fit_rates(posteriors: DataFrame, domains: list[str], weights: dict[str, float], tokens: float | None = None, stay: float = 0.01) -> DataFrame:
+def fit_rates(posteriors: DataFrame, domains: list[str], weights: dict[str, float], tokens: float | None = None, stay: float = 0.01, in_full: str | None = None) -> DataFrame:
     """``posteriors`` with a column ``rate``: how often each document is used.
 
     ``weights`` gives each domain's target share of ``tokens`` (shares are scaled to
     sum to 1; domains left out get none). By default ``tokens`` is the most that
     meets the shares without using the domain in shortest supply more often than
-    once. The rates minimise the squared distance of the expected totals from their
+    once. With ``in_full`` it is what uses that domain once and whole; no document is
+    then used more than once, and a domain too scarce for its share falls short of it.
+    ``stay`` then draws documents to what their domains need on average, not to once.
+    The rates minimise the squared distance of the expected totals from their
     targets; ``stay`` weighs the wish to use every document once, which decides among
     equal fits and keeps a target that posteriors cannot reach from emptying others.
 
@@ -95,17 +98,22 @@ def fit_rates(posteriors: DataFrame, domains: list[str], weights: dict[str, floa
     if shares.min() < 0 or not shares.sum():
         raise ValueError("weights must be nonnegative, and one of them positive")
     shares = shares / shares.sum()
-    wanted = shares * (tokens if tokens is not None else (supply[shares > 0] / shares[shares > 0]).min())
-    moved, pull = np.zeros(len(domains)), stay * max(float(supply.sum()), 1.0)
+    if in_full is not None:
+        whole = domains.index(in_full)
+        wanted = np.minimum(supply, shares * supply[whole] / shares[whole])
+    else:
+        wanted = shares * (tokens if tokens is not None else (supply[shares > 0] / shares[shares > 0]).min())
+    start = np.zeros(len(domains)) if in_full is None else 1 - wanted / np.where(supply > 0, supply, 1.0)
+    moved, pull = start, stay * max(float(supply.sum()), 1.0)
     for _ in range(200):
         rate = F.greatest(F.lit(0.0), F.lit(1.0) - sum((F.lit(float(m)) * p for m, p in zip(moved, member, strict=True)), F.lit(0.0)))
         rated = posteriors.withColumn("rate", rate)
         used = F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0.0)
         sums = _sums(rated, [F.col("rate") * F.col("n_tokens") * p for p in member] + [used * member[i] * member[j] for i in count for j in count])
-        gradient = sums[: len(domains)] - wanted - pull * moved
+        gradient = sums[: len(domains)] - wanted - pull * (moved - start)
         step = np.linalg.solve(sums[len(domains) :].reshape(len(domains), -1) + pull * np.eye(len(domains)), gradient)
         if np.abs(step).max() < 1e-6:
-            return rated
+            return rated if in_full is None else rated.withColumn("rate", F.least("rate", F.lit(1.0)))
         moved = moved + step
     raise RuntimeError("the mixing rates did not settle")
 
@@ -115,9 +123,11 @@ def draw(docs: DataFrame, rates: DataFrame, certain: float = 0.1) -> DataFrame:
 
     A hash of doc_id decides about the fraction, so a rerun draws the same rows.
     Rates within ``certain`` of a whole number are rounded, so that documents of a
-    domain used in full are not lost by chance. Documents without a rate go.
+    domain used in full are not lost by chance; none is rounded to 0, which would empty
+    a domain that is used seldom. Documents without a rate go.
     """
-    rate = F.when(F.abs(F.col("rate") - F.round("rate")) <= certain, F.round("rate")).otherwise(F.col("rate"))
+    whole = F.round("rate")
+    rate = F.when((whole > 0) & (F.abs(F.col("rate") - whole) <= certain), whole).otherwise(F.col("rate"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)) / 1_000_000
     times = rates.select("doc_id", F.floor(rate + chance).cast("int").alias("times")).where("times > 0")
     used = docs.join(times, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), "times")))

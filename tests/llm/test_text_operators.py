@@ -6,10 +6,12 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from spokewise.llm import bpe, chat, exact, imatch, language, licenses, lines, mixing, passages, similar
 from spokewise.llm.queries import tokenizer_definition
 
@@ -197,6 +199,21 @@ def test_rates_meet_reachable_targets(spark):
     assert min(r.rate for r in rated) >= 0
 
 
+@pytest.mark.parametrize("low", [30, 300, 700])
+def test_mixing_keeps_good_documents(spark, monkeypatch, low):
+    kinds = {i: "low" if i < low else "toxic" if i < low + 20 else "good" for i in range(1000)}
+    docs = spark.createDataFrame([(i, "x") for i in kinds], "doc_id bigint, text string")
+    rows = [(i, 100.0, [float(k == d) for d in ("good", "low", "toxic")]) for i, k in kinds.items()]
+    posteriors = spark.createDataFrame(rows, "doc_id bigint, n_tokens double, posterior array<double>")
+    monkeypatch.setattr(corpus_pipeline, "labelled_domains", lambda *_: None)
+    monkeypatch.setattr(mixing, "train_domains", lambda *_: None)
+    monkeypatch.setattr(mixing, "domain_posteriors", lambda *_: (posteriors, ["good", "low", "toxic"]))
+    used = Counter(kinds[r.doc_id] for r in corpus_pipeline.mix_domains(spark, docs, "").collect())
+    good = 980 - low
+    assert (used["good"], used["toxic"]) == (good, 0)
+    assert used["low"] == pytest.approx(min(low, good / 9), rel=0.35)
+
+
 def test_domains_without_common_words(spark):
     rows = [(1, None), (2, ""), (3, "x" * 500), (4, " ")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
