@@ -7,7 +7,8 @@ that occur once in the corpus cannot meet and are left out. A sketch of 128 bits
 holds the parity of a line's words: two lines differ in at least as many words as
 their sketches in bits, which settles most comparisons without the words.
 
-Equal lines are settled by one small row each. The rest are first compared with the
+Equal lines are settled by one small row each, and lines of so few words that any
+other word makes them unlike need nothing more. The rest are first compared with the
 earliest line they meet, which settles groups of near copies without comparing
 their members with each other.
 """
@@ -129,6 +130,11 @@ class LineIds:
         return [((F.col(name) - line) / self.lines if self.wide else F.expr(f"({name} - pmod({name}, {self.lines})) div {self.lines}")).cast("long").alias("doc_id"), line.cast("long").alias("line")]
 
 
+def _may_differ(size: np.ndarray | Column, percent: int) -> np.ndarray | Column:
+    """Whether a set of ``size`` words can be similar to one that it does not equal."""
+    return size * 100 >= (size + 1) * percent
+
+
 def _may_match(percent: int) -> Column:
     """Length and position filters for two lines that share a word at positions ``at`` and ``at_2``."""
     left = F.least(F.col("size") - F.col("at"), F.col("size_2") - F.col("at_2"))
@@ -171,15 +177,15 @@ def _matching(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, rarity: Br
     return found
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``(doc_id, line)`` of every line similar to an earlier one, in order of doc_id, then line number from 0.
 
     Lines end at a line break; their words are runs of ``[^\\x20\\x09-\\x0D]`` with A-Z
     in lower case. Two lines are similar if the words they share are at least
-    ``percent`` hundredths of all their distinct words. Lines with fewer than
-    ``min_words`` distinct words are too short to say they were copied, and stay.
-    Lines are judged on the input, whether or not the earlier one is removed too.
-    Null and empty texts have no lines. doc_id is a key of ``docs``.
+    ``percent`` hundredths of all their distinct words. Lines of any length count;
+    only those without words stay. Lines are judged on the input, whether or not the
+    earlier one is removed too. Null and empty texts have no lines. doc_id is a key
+    of ``docs``.
     """
     docs = docs.select("doc_id", "text")
     rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(docs))
@@ -195,9 +201,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
                     at = np.arange(len(tokens)) - np.repeat(first, sizes)
                     prefix = sizes - (sizes * percent + 99) // 100 + 1
                     use = (at < np.repeat(prefix, sizes)) & (tokens >> np.uint64(_HASH_BITS) > 0)
+                    ok = np.logical_or.reduceat(use, first)
+                    use &= np.repeat(_may_differ(sizes, percent), sizes)
                     kept = np.add.reduceat(use, first, dtype=np.int64)
-                    ok = (sizes >= min_words) & (kept > 0)
-                    use &= np.repeat(ok, sizes)
                     owner = np.searchsorted(begins, lines[ok], "right") - 1
                     ends = pa.array(np.concatenate([[0], np.cumsum(kept[ok])]).astype(np.int32))
                     columns = [docs[rows][owner], lines[ok] - begins[owner], sizes[ok].astype(np.int32), as_signed(digest[ok]), *(half[ok] for half in parity(tokens, first))]
@@ -208,7 +214,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
     lines = stored(docs.mapInArrow(profile, schema))
     ids = LineIds.of(lines)
     numbered = lines.select(ids.number().alias("id"), "size", "digest", "words", "places")
-    sketches = stored(lines.select(ids.number().alias("id"), "size", "left", "right"))
+    sketches = stored(lines.where(_may_differ(F.col("size"), percent)).select(ids.number().alias("id"), "size", "left", "right"))
     again = stored(numbered.groupBy("digest", "size").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     repeats = F.coalesce(F.col("id") != F.col("first"), F.lit(False))
     marked = numbered.join(few(again), ["digest", "size"], "left")

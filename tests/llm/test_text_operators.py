@@ -120,7 +120,7 @@ def test_lines_like_an_earlier_one_go(docs, no_docs, texts):
     for i, t in texts.items():
         for n, line in enumerate((t or "").split("\n")):
             words = set(fold(line).split())
-            if len(words) >= 5:
+            if words:
                 if any(100 * len(words & other) >= 80 * len(words | other) for other in before):
                     want.add((i, n))
                 before.append(words)
