@@ -28,14 +28,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where("accepted").withColumnRenamed("whole_text", "text").select(*docs.columns)
 
 
+def one_row_per_document(docs: DataFrame) -> DataFrame:
+    """One row per doc_id: of several, the one with the longest text, then the smallest text and other columns."""
+    repeated = stored(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    row = F.struct((-F.coalesce(F.length("text"), F.lit(0))).alias("shorter"), "text", *others)
+    kept = docs.join(similar.few(repeated), "doc_id").groupBy("doc_id").agg(F.min(row).alias("row")).select("doc_id", "row.*")
+    rest = docs.join(similar.few(repeated), "doc_id", "left_anti")
+    return stored(rest.select(*docs.columns).unionByName(kept.select(*docs.columns)))
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out lines that an earlier line nearly equals; documents with nothing left go."""
+    """Cuts out lines that an earlier line nearly equals; documents with nothing left go.
+
+    Of rows with one doc_id, only the one that ``one_row_per_document`` names stays.
+    """
+    docs = one_row_per_document(docs)
     left = lines.remove_lines(docs, lines.repeated_lines(docs)).withColumn("n_chars", F.length("text").cast("long"))
     return left.where(F.length(F.trim("text")) > 0).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near copies."""
+    """Keeps the document with the smallest doc_id of each group of near copies.
+
+    Of rows with one doc_id, only the one that ``one_row_per_document`` names stays.
+    """
+    docs = one_row_per_document(docs)
     groups = similar.near_duplicates(docs)
     copies = stored(groups.where("component_id <> doc_id").select("doc_id"))
     return docs.join(similar.few(copies), "doc_id", "left_anti").select(*docs.columns)

@@ -124,11 +124,12 @@ def draw(docs: DataFrame, rates: DataFrame, certain: float = 0.1) -> DataFrame:
     A hash of doc_id decides about the fraction, so a rerun draws the same rows.
     Rates within ``certain`` of a whole number are rounded, so that documents of a
     domain used in full are not lost by chance; none is rounded to 0, which would empty
-    a domain that is used seldom. Documents without a rate go.
+    a domain that is used seldom. Documents without a rate go; of several rates for one
+    doc_id the highest counts.
     """
     whole = F.round("rate")
     rate = F.when((whole > 0) & (F.abs(F.col("rate") - whole) <= certain), whole).otherwise(F.col("rate"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)) / 1_000_000
-    times = rates.select("doc_id", F.floor(rate + chance).cast("int").alias("times")).where("times > 0")
+    times = rates.groupBy("doc_id").agg(F.max("rate").alias("rate")).select("doc_id", F.floor(rate + chance).cast("int").alias("times")).where("times > 0")
     used = docs.join(times, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), "times")))
     return used.select(*docs.columns)

@@ -214,6 +214,16 @@ def test_mixing_keeps_good_documents(spark, monkeypatch, low):
     assert used["low"] == pytest.approx(min(low, good / 9), rel=0.35)
 
 
+def test_rows_with_one_doc_id_become_one(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, text), (1, text), (1, "short"), (2, "other words"), (2, None)]
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t or "")) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_of_near_copies):
+        assert sorted((r.doc_id, r.text) for r in stage(spark, docs, "").collect()) == [(1, text), (2, "other words")]
+    rates = spark.createDataFrame([(1, 1.0), (1, 1.0), (2, 1.0)], "doc_id bigint, rate double")
+    assert mixing.draw(docs, rates).count() == len(rows)
+
+
 def test_domains_without_common_words(spark):
     rows = [(1, None), (2, ""), (3, "x" * 500), (4, " ")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
