@@ -169,7 +169,7 @@ def _matching(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, rarity: Br
                     owner = np.searchsorted(begins, lines[use], "right") - 1
                     yield pa.RecordBatch.from_arrays([pa.array(docs[rows][owner]), pa.array(lines[use] - begins[owner]), words], ["doc_id", "line", "words"])
 
-    words = stored(docs.join(few(by_doc), "doc_id").select("doc_id", "text", "wanted").mapInArrow(sets, "doc_id bigint, line bigint, words array<bigint>").select(ids.number().alias("id"), "words"))
+    words = stored(docs.join(few(by_doc, "wanted"), "doc_id").select("doc_id", "text", "wanted").mapInArrow(sets, "doc_id bigint, line bigint, words array<bigint>").select(ids.number().alias("id"), "words"))
     both = words.withColumnsRenamed({"id": "late", "words": "y"}).join(few(pairs), "late").join(words.withColumnsRenamed({"id": "early", "words": "x"}), "early")
     overlap = F.size(F.array_intersect("x", "y"))
     found = stored(both.where(overlap * 100 >= percent * (F.size("x") + F.size("y") - overlap)).select("late").distinct())
@@ -244,7 +244,7 @@ def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     A column ``removed_lines`` counts them. Null texts stay null.
     """
-    gone = few(stored(lines.groupBy("doc_id").agg(F.collect_set("line").alias("gone"))))
+    gone = few(stored(lines.groupBy("doc_id").agg(F.collect_set("line").alias("gone"))), "gone")
     joined = docs.join(gone, "doc_id", "left")
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i.cast("long")))
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))

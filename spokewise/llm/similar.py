@@ -111,9 +111,13 @@ def bands_of(size: int, lows: np.ndarray, percent: int) -> range:
     return range(int(np.searchsorted(lows, size, "right")) - 1, int(np.searchsorted(lows, 100 * size // percent, "right")))
 
 
-def few(rows: DataFrame) -> DataFrame:
-    """Broadcasts a table of ids if it is small; else the join shuffles."""
-    return F.broadcast(rows) if rows.count() <= _SMALL_ROWS else rows
+def few(rows: DataFrame, lists: str | None = None) -> DataFrame:
+    """Broadcasts a table of ids if it is small; else the join shuffles.
+
+    If the column ``lists`` holds arrays of ids, each of those counts as a row too.
+    """
+    size = rows.agg(F.sum(F.size(lists) + F.lit(1).cast("long"))).first()[0] or 0 if lists else rows.count()
+    return F.broadcast(rows) if size <= _SMALL_ROWS else rows
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -131,6 +131,15 @@ def test_lines_like_an_earlier_one_go(docs, no_docs, texts):
     assert lines.repeated_lines(no_docs).count() == 0
 
 
+def test_long_lists_of_lines_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(similar, "_SMALL_ROWS", 10)
+    docs = spark.createDataFrame([(1, "a\n" * 20)], "doc_id bigint, text string")
+    for n, hinted in ((5, True), (20, False)):
+        gone = spark.range(n).selectExpr("1L as doc_id", "id as line")
+        plan = lines.remove_lines(docs, gone)._jdf.queryExecution().logical().toString()
+        assert ("strategy=broadcast" in plan) == hinted
+
+
 def test_tokens_equal_the_tokenizers_library(docs, texts):
     from tokenizers import Tokenizer
 
