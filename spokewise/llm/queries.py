@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import bpe, exact, language, licenses, lines, mixing, passages, similar
+from spokewise.llm import bpe, exact, language, licenses, lines, mixing, passages, similar, toxicity, whitening
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,22 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     posteriors, domains = mixing.domain_posteriors(docs, model)
     rated = mixing.fit_rates(posteriors, domains, TARGET_WEIGHTS)
     return rated.select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), *(F.col("posterior")[i].alias(d) for i, d in enumerate(domains)), "rate")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from confirmed toxic documents and unlabelled ones.
+
+    Documents whose ``crc32(doc_id) mod 3`` is 1 are held out of training, so the
+    result also measures accuracy.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
+    docs = docs.withColumn("held_out", F.coalesce("held_out", F.lit(False)))
+    model = toxicity.train_toxicity(docs.where("not held_out"), table(spark, data_dir, "labels"))
+    return toxicity.score_texts(docs, model, keep=("held_out",))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's first four principal components, scaled to unit variance."""
+    vectors = whitening.whole_vectors(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors))
