@@ -214,20 +214,9 @@ def expand_holiday_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- enrichment
 
 
-ENRICH_COLUMNS = [
-    "system", "archive_id", "path", "line_no", "start_station_code", "end_station_code", "name", "end_name",
-    "latitude", "longitude", "name_end", "latitude_end", "longitude_end",
-    "start_dt", "start_year", "start_month", "start_day", "start_hour", "start_minute", "start_second",
-    "start_time_ratio", "start_day_of_week",
-    "end_dt", "end_year", "end_month", "end_day", "end_hour", "end_minute", "end_second",
-    "end_time_ratio", "end_day_of_week",
-    "next_delay", "next_holiday", "prev_delay", "prev_holiday",
-]
-
-
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysis-ready trip table: stations, date parts and holiday distances per trip."""
-    return E.enrich_base(_base(spark, data_dir), with_extras=False).select(*ENRICH_COLUMNS)
+    """The analysis-ready trip table: every trip column, stations, date parts and holiday distances."""
+    return E.enrich_base(_base(spark, data_dir))
 
 
 def drop_spent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -490,7 +479,7 @@ def station_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_and_read_back(spark: SparkSession, data_dir: str, max_rows: int | None = None):
-    enriched = E.enrich_base(_base(spark, data_dir), with_extras=False).select(*ENRICH_COLUMNS)
+    enriched = E.enrich_base(_base(spark, data_dir))
     out = work_folder(spark, "trips-csv")
     W.write_trips(enriched, out, "csv", max_rows_per_file=max_rows)
     return out, W.output_schema(enriched)

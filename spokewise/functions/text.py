@@ -74,9 +74,12 @@ def normalize_name(col: Column) -> Column:
 
 
 def conform_name(col: Column, aliases: dict[str, tuple[str, ...]] | None = None) -> Column:
-    """Map a normalized header name to its canonical name; unknown names pass through."""
+    """Map a normalized header name to its canonical name; unknown names pass through.
+
+    ``aliases`` adds to the standard map and wins over it.
+    """
     pairs = []
-    for alias, canonical in alias_lookup(aliases).items():
+    for alias, canonical in (alias_lookup() | alias_lookup(aliases or {})).items():
         pairs += [F.lit(alias), F.lit(canonical)]
     return F.coalesce(F.try_element_at(F.create_map(*pairs), col), col)
 

@@ -110,11 +110,12 @@ class TripBase:
     def extra_columns(self) -> list[str]:
         """Conformed names beyond the canonical ones, over all accepted trip files.
 
-        Collected on the driver: one short list per distinct header dialect.
+        In the order in which files, by path, first have them. Collected on the
+        driver: one short list of distinct header names.
         """
-        rows = self.trip_headers.select(F.explode("names").alias("n")).distinct().collect()
-        names = sorted({r["n"] for r in rows if r["n"]} - set(CANONICAL_TRIP_NAMES))
-        return names
+        names = self.trip_headers.select("path", F.posexplode("names").alias("place", "name"))
+        firsts = names.where((F.col("name") != "") & ~F.col("name").isin(*CANONICAL_TRIP_NAMES)).groupBy("name").agg(F.min(F.struct("path", "place")).alias("first"))
+        return [r["name"] for r in firsts.orderBy("first").collect()]
 
     @property
     def lines(self) -> DataFrame:

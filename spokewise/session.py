@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -51,17 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain local path (other schemes and plain paths unchanged).
-
-    Spark accepts either form; Python's file functions need the plain one.
-    """
-    if path.startswith("file:"):
-        return urlparse(path).path
-    return path
-
-
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the shared checkpoint root."""
-    root = local_path(checkpoint_root(spark))
-    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """The name of a new folder under the shared checkpoint root, on the same storage."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -10,7 +10,7 @@ names through its path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -47,17 +47,6 @@ def list_files(landed_files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     )
 
 
-def list_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List a real landing folder recursively (path, modification_time, length) without reading content."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "modificationTime", "length")
-        .withColumnRenamed("modificationTime", "modification_time")
-    )
-
-
 def classify_files(landed_files: DataFrame, profiles: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Role of each landed file for its system: 'trips', 'stations' or null.
 
@@ -86,13 +75,13 @@ def file_headers(file_lines: DataFrame, roles: DataFrame, aliases: dict[str, tup
     Columns: path, system, archive_id, role, header (BOM removed), raw (header
     names, unquoted), normalized, names (conformed), has_required. This is the
     per-file read plan: a data line's fields are bound by these names. ``aliases``
-    (canonical name to further header names) adds to the standard map.
+    (canonical name to further header names) adds to the standard map and wins over it.
     """
     heads = file_lines.where(F.col("line_no") == 0).select("path", T.strip_bom(F.col("text")).alias("header"))
     files = roles.where(F.col("role").isNotNull())
     raw = T.split_csv(F.col("header"))
     normalized = F.transform(F.col("raw"), T.normalize_name)
-    names = F.transform(F.col("normalized"), lambda c: T.conform_name(T.conform_name(c), aliases) if aliases else T.conform_name(c))
+    names = F.transform(F.col("normalized"), lambda c: T.conform_name(c, aliases))
     has_both = F.array_contains(F.col("names"), "start_date") & F.array_contains(F.col("names"), "end_date")
     return (
         files.join(heads, "path", "left")

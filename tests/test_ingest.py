@@ -82,7 +82,7 @@ def test_quarantine_table_written_with_run(spark, small):
     )
     written, _ = I.ingest_new_archives(landing, run, "-", 2024)
     done = {(r["system"], r["archive_id"]) for r in written.collect()}
-    q = spark.read.parquet(run.quarantine)
+    q = I.read_quarantine(spark, run)
     assert q.count() > 0
     assert {(r["system"], r["archive_id"]) for r in q.select("system", "archive_id").distinct().collect()} <= done
     expected = catalog.trip_quarantine(spark, small)
