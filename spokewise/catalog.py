@@ -17,15 +17,18 @@ from spokewise.operators import ledger as LG
 from spokewise.operators import metrics as M
 from spokewise.operators import models as ML
 from spokewise.operators import movement as MV
+from spokewise.operators import occupancy as OC
 from spokewise.operators import quality as Q
 from spokewise.operators import stations as S
 from spokewise.operators.conform import TripBase, read_trips_long
 from spokewise.operators.sizing import broadcast_if, materialize, sized_broadcast
 from spokewise.plans import enrich as E
 from spokewise.plans import ingest as I
+from spokewise.plans import unified as U
 from spokewise.sources import discovery as D
 from spokewise.sources import landing as L
 from spokewise.sources import writer as W
+from spokewise.sources.versions import VersionedTable
 from spokewise.session import work_folder
 from spokewise.tables import Landing
 
@@ -284,6 +287,11 @@ def unmatched_station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.unmatched_station_codes(base.conformed(), S.conform_stations(base))
 
 
+def unified_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed trip table for all systems and years, with trips published in several files counted once."""
+    return U.unified_trips(_base(spark, data_dir))
+
+
 # ---------------------------------------------------------------- trip analytics
 
 
@@ -307,6 +315,16 @@ def station_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.station_hourly_balance(_base(spark, data_dir).clean())
 
 
+def peak_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most bikes under way at the same time per system and day, to size the fleet."""
+    return OC.peak_bikes_in_use(_base(spark, data_dir).clean())
+
+
+def station_stock_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes and free docks each station needs at midnight to get through the day without a truck."""
+    return OC.station_stock_need(_base(spark, data_dir).clean())
+
+
 def od_matrix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin-destination trip counts and mean duration per system and month."""
     return M.od_matrix_monthly(_base(spark, data_dir).clean())
@@ -466,13 +484,13 @@ def station_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions built by merging archives into a stored table in two steps: older half, then newer half."""
     rows = MV.archive_station_rows(S.conform_stations(_base(spark, data_dir)))
     rows = materialize(rows)
-    archives = sorted(r["archive_id"] for r in rows.select("archive_id").distinct().collect())
-    cut = archives[len(archives) // 2] if archives else None
-    table = work_folder(spark, "station-history")
+    archives = rows.select("archive_id").distinct()
+    cut = archives.orderBy("archive_id").offset(archives.count() // 2).first()
+    table = VersionedTable.at(spark, work_folder(spark, "station-history"), keys=("bucket",))
     if cut is None:
         return MV.merge_station_history(None, rows).select(*MV.HISTORY_COLUMNS)
-    MV.merge_station_history_table(table, rows.where(F.col("archive_id") < F.lit(cut)))
-    return MV.merge_station_history_table(table, rows.where(F.col("archive_id") >= F.lit(cut)))
+    MV.merge_station_history_table(table, rows.where(F.col("archive_id") < F.lit(cut.archive_id)))
+    return MV.merge_station_history_table(table, rows.where(F.col("archive_id") >= F.lit(cut.archive_id)))
 
 
 # ---------------------------------------------------------------- writing and incremental ingest
@@ -510,6 +528,20 @@ def ingest_new_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def ingest_given_urls(spark: SparkSession, data_dir: str, system: str = "birch") -> DataFrame:
+    """An ingest of one system's linked sources, with aliases for headers that the standard map does not know."""
+    landing = Landing(spark, data_dir)
+    urls = D.extract_links(landing.index_pages, landing.profiles).where(F.col("system") == system)
+    run = I.IngestRun(
+        output=work_folder(spark, "given-output"), ledger=work_folder(spark, "given-ledger"),
+        systems=[system], aliases={"start_date": ("start_time",), "end_date": ("end_time",)},
+    )
+    written, _report = I.ingest_new_archives(landing, run, urls=urls)
+    rows = I.read_output(spark, run)
+    started = rows.groupBy("system", "archive_id").agg(F.count("start_dt" if "start_dt" in rows.columns else F.lit(None)).alias("n_started"))
+    return written.drop("n_columns").join(started, ["system", "archive_id"], "left").fillna(0, ["n_started"])
+
+
 # ---------------------------------------------------------------- models
 
 

@@ -28,6 +28,12 @@ def parse_wall_clock(text: Column, day_first: bool = False) -> Column:
     return canonical.try_cast("timestamp_ntz")
 
 
+def slash_date(text: Column, day_first: bool) -> Column:
+    """The date of ``M/d/yyyy H:mm[:ss]`` or ``d/M/yyyy H:mm[:ss]`` text; null if it is none."""
+    parts = "$3-$2-$1" if day_first else "$3-$1-$2"
+    return F.when(text.rlike(US_LAYOUT), F.regexp_replace(text, US_LAYOUT, parts)).try_cast("date")
+
+
 def date_prefix(column: str) -> str:
     """Output prefix of a timestamp column: its name with every 'date' removed."""
     return column.replace("date", "")

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import text as T
-from spokewise.functions.datetimes import parse_wall_clock, whole_seconds_between
-from spokewise.operators.sizing import broadcast_if, checked_dimension
+from spokewise.functions.datetimes import parse_wall_clock, slash_date, whole_seconds_between
+from spokewise.operators.sizing import broadcast_if, checked_dimension, sized_broadcast
 from spokewise.sources import landing as L
 from spokewise.tables import Landing
 
@@ -43,12 +43,35 @@ def text_field(name: str) -> Column:
     return T.null_token(named(name))
 
 
+def date_orders(records: DataFrame) -> DataFrame:
+    """Per file (path), whether its slash dates put the day or the month first.
+
+    ``day_first`` if some start or end text is a date only that way and none only the
+    other way, ``mixed`` if both kinds occur, else ``month_first``.
+    """
+    texts = records.select("path", F.explode(F.array(text_field("start_date"), text_field("end_date"))).alias("text"))
+    day, month = (slash_date(F.col("text"), order).isNotNull() for order in (True, False))
+    seen = texts.groupBy("path").agg(F.bool_or(day & ~month).alias("day"), F.bool_or(month & ~day).alias("month"))
+    order = F.when(F.col("day") & F.col("month"), "mixed").when(F.col("day"), "day_first").otherwise("month_first")
+    return seen.select("path", order.alias("date_order"))
+
+
 def conform_fields(records: DataFrame) -> DataFrame:
-    """Add the canonical typed trip columns to bound data lines."""
+    """Add the canonical typed trip columns to bound data lines.
+
+    With a column ``date_order``, slash dates are read day first where it says so.
+    """
+
+    def moment(name: str) -> Column:
+        text = text_field(name)
+        if "date_order" not in records.columns:
+            return parse_wall_clock(text).alias(name)
+        return F.when(F.col("date_order") == "day_first", parse_wall_clock(text, day_first=True)).otherwise(parse_wall_clock(text)).alias(name)
+
     return records.select(
         "*",
-        parse_wall_clock(text_field("start_date")).alias("start_date"),
-        parse_wall_clock(text_field("end_date")).alias("end_date"),
+        moment("start_date"),
+        moment("end_date"),
         T.clean_code(text_field("start_station_code")).alias("start_station_code"),
         T.clean_code(text_field("end_station_code")).alias("end_station_code"),
         text_field("name").alias("name"),
@@ -72,11 +95,14 @@ class TripBase:
     """Conformed trips and stations of one landing store, sharing one read plan.
 
     The per-file header plan is materialized once (checkpointed, size-checked
-    broadcast); every frame built from it is lazy.
+    broadcast); every frame built from it is lazy. With ``infer_date_order`` every
+    file's slash dates are read in the order that its own texts show, at the price of
+    one more scan; otherwise the month comes first.
     """
 
-    def __init__(self, landing: Landing, root: str = L.DEFAULT_ROOT, aliases: dict[str, tuple[str, ...]] | None = None):
+    def __init__(self, landing: Landing, root: str = L.DEFAULT_ROOT, aliases: dict[str, tuple[str, ...]] | None = None, infer_date_order: bool = False):
         self.landing = landing
+        self.infer_date_order = infer_date_order
         self.aliases = aliases
         self.root = root
 
@@ -104,6 +130,9 @@ class TripBase:
         """Headers of trip files in archives that are not rejected."""
         bad = self.rejected.select("system", "archive_id").distinct()
         accepted = self.headers.where(F.col("role") == "trips").join(bad, ["system", "archive_id"], "left_anti")
+        if self.infer_date_order:
+            orders = date_orders(L.data_lines(self.lines, broadcast_if(accepted, self.header_plan[1])))
+            accepted = accepted.join(sized_broadcast(orders), "path", "left").withColumn("date_order", F.coalesce("date_order", F.lit("month_first")))
         return broadcast_if(accepted, self.header_plan[1])
 
     @cached_property

@@ -21,13 +21,14 @@ def nearest_rank(col: str, fraction: float) -> Column:
     return F.expr(f"percentile_disc({fraction}) WITHIN GROUP (ORDER BY {col})")
 
 
-def station_daily_activity(clean: DataFrame) -> DataFrame:
+def station_daily_activity(clean: DataFrame, within: tuple[str, ...] = ("system",)) -> DataFrame:
     """Departures, arrivals and net flow per station and day (null codes left out).
 
-    Each trip is read once and yields a departure and an arrival event.
+    Each trip is read once and yields a departure and an arrival event. ``within``
+    names the columns that tell stations of one code apart.
     """
     events = clean.select(
-        "system",
+        *within,
         F.explode(
             F.array(
                 F.struct(F.col("start_station_code").alias("code"), F.to_date("start_date").alias("dt"),
@@ -36,8 +37,8 @@ def station_daily_activity(clean: DataFrame) -> DataFrame:
                          F.lit(0).alias("d"), F.lit(1).alias("a")),
             )
         ).alias("e"),
-    ).select("system", "e.*").where(F.col("code").isNotNull())
-    out = events.groupBy("system", "code", "dt").agg(
+    ).select(*within, "e.*").where(F.col("code").isNotNull())
+    out = events.groupBy(*within, "code", "dt").agg(
         F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals")
     )
     return out.withColumn("net_flow", F.col("arrivals") - F.col("departures"))

@@ -1,9 +1,12 @@
 """Structured Streaming over arriving landed files.
 
-Landed files arrive as Parquet files of their lines (path, line_no, text), one
-or more whole landed files per Parquet file, in landing order. The file source
-tracks which files were consumed in the query's checkpoint; each micro-batch is
-handled by ``foreachBatch`` with the same batch operators as the batch jobs.
+The lines of landed files (path, line_no, text) arrive as Parquet files, in any number
+of pieces. A landed file is handled once all its lines have arrived, that is, when they
+add up to its length in the landing folder's listing, and a trip file not before its
+archive's station files. Until then its lines are held back in a table of their own,
+where each is written once. The file source tracks which pieces were consumed in the
+query's checkpoint; each micro-batch is handled by ``foreachBatch`` with the same batch
+operators as the batch jobs.
 
 Exactly-once: every batch writes under ``batch_id=<n>`` with overwrite, so a
 batch replayed after a restart replaces its own earlier attempt. Station rows
@@ -30,7 +33,9 @@ from pyspark.sql import functions as F
 from spokewise.functions.datetimes import wall_clock_hour
 from spokewise.operators import stations as S
 from spokewise.operators.conform import TripBase
+from spokewise.operators.sizing import sized_broadcast
 from spokewise.plans.enrich import enrich
+from spokewise.sources import landing as L
 from spokewise.tables import Landing
 
 LINES_SCHEMA = "path string, line_no bigint, text string"
@@ -58,12 +63,28 @@ class StreamFolders:
     def rejected(self) -> str:
         return f"{self.root}/rejected"
 
+    @property
+    def arrived(self) -> str:
+        """Bytes that came in per batch and landed file."""
+        return f"{self.root}/arrived"
+
+    @property
+    def held(self) -> str:
+        """Lines of files that were not ready in their batch."""
+        return f"{self.root}/held"
+
+    @property
+    def done(self) -> str:
+        """Files handled per batch."""
+        return f"{self.root}/done"
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str, until: int | None = None) -> DataFrame:
+    """A state table without its batch numbers, optionally only up to one of them."""
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
         df.inputFiles()
-        return df
+        return df.drop("batch_id") if until is None else df.where(F.col("batch_id") <= until).drop("batch_id")
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
@@ -80,6 +101,27 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def whole_files(lines: DataFrame, batch_id: int, static: Landing, folders: StreamFolders) -> DataFrame:
+    """The lines of all trip and station files that became ready with this batch, earlier ones included.
+
+    The other new lines are held back. State is written per batch and read from earlier
+    batches only, so a batch that is run again comes to the same result.
+    """
+    spark = lines.sparkSession
+    _write_batch(lines.groupBy("path").agg(F.sum(F.octet_length("text") + 1).alias("bytes")), folders.arrived, batch_id)
+    arrived = _read_or_empty(spark, folders.arrived, "path string, bytes bigint", batch_id).groupBy("path").agg(F.sum("bytes").alias("bytes"))
+    files = L.classify_files(static.landed_files, static.profiles).where("role is not null").join(static.landed_files.select("path", "length"), "path")
+    files = files.join(arrived, "path", "left").withColumn("whole", F.coalesce(F.col("bytes") >= F.col("length"), F.lit(False)))
+    waiting = files.where("role = 'stations' and not whole").select("system", "archive_id", F.lit("trips").alias("role")).distinct()
+    done = _read_or_empty(spark, folders.done, "path string", batch_id - 1)
+    ready = files.where("whole").join(waiting, ["system", "archive_id", "role"], "left_anti").join(done, "path", "left_anti").select("path")
+    _write_batch(ready, folders.done, batch_id)
+    ready = sized_broadcast(ready)
+    _write_batch(lines.join(ready, "path", "left_anti"), folders.held, batch_id)
+    held = _read_or_empty(spark, folders.held, LINES_SCHEMA, batch_id - 1)
+    return lines.unionByName(held).join(ready, "path", "left_semi")
+
+
 STATION_STATE = "system string, archive_id string, code string, name string, latitude double, longitude double"
 REJECTED_STATE = "system string, archive_id string"
 
@@ -90,9 +132,9 @@ def _record_state(base: TripBase, folders: StreamFolders, batch_id: int) -> None
 
 
 def enrich_batch(lines: DataFrame, batch_id: int, static: Landing, folders: StreamFolders) -> None:
-    """Enrich one micro-batch of whole landed files against all stations seen so far."""
+    """Enrich the landed files that one micro-batch completes, with all stations seen so far."""
     spark = lines.sparkSession
-    lines = lines.persist()
+    lines = whole_files(lines, batch_id, static, folders).persist()
     base = _batch_base(lines, static)
     _record_state(base, folders, batch_id)
     stations = S.dedupe_stations(_read_or_empty(spark, folders.stations, STATION_STATE)).select(*S.STATION_COLUMNS)
@@ -102,8 +144,8 @@ def enrich_batch(lines: DataFrame, batch_id: int, static: Landing, folders: Stre
 
 
 def hourly_batch(lines: DataFrame, batch_id: int, static: Landing, folders: StreamFolders) -> None:
-    """Departures per station and hour of one micro-batch's clean trips, kept per archive."""
-    lines = lines.persist()
+    """Departures per station and hour of the landed files that one micro-batch completes, kept per archive."""
+    lines = whole_files(lines, batch_id, static, folders).persist()
     base = _batch_base(lines, static)
     _record_state(base, folders, batch_id)
     clean = base.clean().where(F.col("start_station_code").isNotNull())
@@ -141,12 +183,12 @@ def enriched_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Enriched rows of all batches so far, without archives any batch rejected."""
     out = spark.read.parquet(folders.output).drop("batch_id")
     bad = _read_or_empty(spark, folders.rejected, REJECTED_STATE).distinct()
-    return out.join(F.broadcast(bad), ["system", "archive_id"], "left_anti")
+    return out.join(sized_broadcast(bad), ["system", "archive_id"], "left_anti")
 
 
 def hourly_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Departures per (system, code, hour_start) summed over batches, rejected archives left out."""
     parts = spark.read.parquet(folders.output).drop("batch_id")
     bad = _read_or_empty(spark, folders.rejected, REJECTED_STATE).distinct()
-    kept = parts.join(F.broadcast(bad), ["system", "archive_id"], "left_anti")
+    kept = parts.join(sized_broadcast(bad), ["system", "archive_id"], "left_anti")
     return kept.groupBy("system", "code", "hour_start").agg(F.sum("departures").cast("bigint").alias("departures"))
