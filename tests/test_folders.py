@@ -76,13 +76,14 @@ def test_zips_become_recorded_trips(spark, tmp_path):
     damaged = bytearray((tmp_path / "a1.zip").read_bytes())
     damaged[60:70] = bytes(10)
     (tmp_path / "a4.zip").write_bytes(damaged)
-    zips = spark.createDataFrame([(f"{tmp_path}/{a}.zip", "alder", a) for a in ("a1", "a2", "a3", "a4", "a5")], "path string, system string, archive_id string")
+    (tmp_path / "a6.zip").write_text("no zip")
+    zips = spark.createDataFrame([(f"{tmp_path}/{a}.zip", "alder", a) for a in ("a1", "a2", "a3", "a4", "a5", "a6")], "path string, system string, archive_id string")
     landing = enrich_case(spark)
     empty = landing.with_table("source_ledger", spark.createDataFrame([], "system string, archive_id string, n_rows bigint, n_columns int, done_at timestamp_ntz"))
     run = I.IngestRun(f"{tmp_path}/out", f"{tmp_path}/ledger")
     written, report = I.ingest_zips(empty, zips, run, f"file:{tmp_path}/staging")
     assert [(r.archive_id, r.n_rows) for r in written.collect()] == [("a1", 3)]
-    assert sorted((r.archive_id, r.status, r.missing) for r in report.collect()) == [("a2", "rejected", ["end_date"]), ("a3", "unreadable", None), ("a4", "unreadable", None), ("a5", "rejected", ["end_date", "start_date"])]
+    assert sorted((r.archive_id, r.status, r.missing) for r in report.collect()) == [("a2", "rejected", ["end_date"]), ("a3", "unreadable", None), ("a4", "unreadable", None), ("a5", "rejected", ["end_date", "start_date"]), ("a6", "unreadable", None)]
     want, got = enrich_base(TripBase(landing)), I.read_output(spark, run)
     assert got.select(*want.columns).exceptAll(want).count() == 0 and got.count() == want.count()
     zip_of(cut, members)  # a good copy lands
