@@ -7,10 +7,13 @@ the library operators; nothing is collected except small plan inputs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.datetimes import parse_wall_clock
+from spokewise.operators import demand as DM
 from spokewise.operators import graph as G
 from spokewise.operators import holidays as H
 from spokewise.operators import ledger as LG
@@ -325,6 +328,12 @@ def station_stock_need(spark: SparkSession, data_dir: str) -> DataFrame:
     return OC.station_stock_need(_base(spark, data_dir).clean())
 
 
+def hourly_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures of every station in every hour of 2023 and 2024, with calendar and recent-demand columns."""
+    t = Landing(spark, data_dir)
+    return DM.hourly_demand_panel(t.table("stored_trips"), t.profiles.select("system", "region"), t.holiday_dates, dt.date(2023, 1, 1), dt.date(2024, 12, 31))
+
+
 def od_matrix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin-destination trip counts and mean duration per system and month."""
     return M.od_matrix_monthly(_base(spark, data_dir).clean())
