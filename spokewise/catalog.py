@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.datetimes import parse_wall_clock
+from spokewise.functions.datetimes import parse_wall_clock, whole_seconds_between
 from spokewise.operators import demand as DM
 from spokewise.operators import graph as G
 from spokewise.operators import holidays as H
@@ -575,7 +575,15 @@ def rider_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = base.clean(riders)
     labeled = clean.withColumn("cls", M.rider_class({c: F.col(c) for c in riders})).withColumn("dt", F.to_date("start_date"))
     hol = _holidays_by_system_date(base, labeled)
-    return ML.rider_class_model(labeled.join(hol, ["system", "dt"], "left"))
+    return ML.rider_class_model(labeled.where("cls is not null").join(hol, ["system", "dt"], "left"))
+
+
+def missing_rider_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member or casual for the stored trips that do not say, learned from those that do; a held-out fifth shows how well."""
+    base = _base(spark, data_dir)
+    trips = base.landing.table("stored_trips").withColumn("dt", F.to_date("start_date"))
+    trips = trips.withColumn("duration_sec", whole_seconds_between(F.col("start_date"), F.col("end_date"))).withColumnRenamed("rider_class", "cls")
+    return ML.rider_class_model(trips.join(_holidays_by_system_date(base, trips), ["system", "dt"], "left"), key=("trip_id",))
 
 
 def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

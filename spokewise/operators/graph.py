@@ -61,6 +61,9 @@ def pagerank(
     ranks = base.select("system", "code", (F.lit(1.0) / F.col("n")).alias("rank"))
     per_system = Window.partitionBy("system")
     for i in range(1, max_iter + 1):
+        test = i % check_every == 0 or i == max_iter
+        if test:
+            ranks = materialize(ranks)  # read twice: by this round and by the comparison after it
         # Rank flowing along edges. What does not flow (the dangling nodes' rank)
         # is 1 minus the flowing total, so each round reads the ranks only once.
         contrib = (
@@ -76,7 +79,7 @@ def pagerank(
             "code",
             ((1.0 - damping) / F.col("n") + damping * (F.col("c") + dangling / F.col("n"))).alias("rank"),
         )
-        if i % check_every == 0 or i == max_iter:
+        if test:
             new = materialize(new)
             delta = new.join(ranks.withColumnRenamed("rank", "old"), ["system", "code"]).agg(
                 F.max(F.abs(F.col("rank") - F.col("old")))

@@ -20,7 +20,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.datetimes import iso_weekday
@@ -87,43 +87,61 @@ def demand_forecast(daily: DataFrame, holidays_by_date: DataFrame, holdout_days:
     )
 
 
+def _station_lean(rows: DataFrame, code: str, weight: float = 20.0) -> DataFrame:
+    """Adds ``<code>_lean``: how far a station's riders lean towards members, from labelled training rows.
+
+    A row's own label is left out of its station's share, and stations with few rows
+    are drawn towards the share of their system.
+    """
+    known = F.when(~F.col("held_out"), F.col("label"))
+    system = rows.groupBy("system").agg(F.avg(known).alias("usual"))
+    keys = ["system", code]
+    station = sized_broadcast(rows.where(F.col(code).isNotNull()).groupBy(*keys).agg(F.sum(known).alias("s"), F.count(known).alias("k")))
+    joined = rows.join(station, keys, "left").join(F.broadcast(system), "system")
+    s, k = (F.coalesce(c, F.lit(0)) - F.when(known.isNotNull() & F.col(code).isNotNull(), own).otherwise(0) for c, own in (("s", known), ("k", F.lit(1))))
+    usual = F.coalesce("usual", F.lit(0.5))
+    return joined.withColumn(f"{code}_lean", (s + weight * usual) / (k + weight) - usual).drop("s", "k", "usual")
+
+
 def rider_features(trips: DataFrame) -> DataFrame:
-    """Model features of labeled trips: hour, weekday, log duration, round trip, holiday distance."""
+    """Model features of trips: hour by kind of day, log duration, round trip, holiday distance."""
+    weekend = F.when(iso_weekday(F.col("start_date")) >= 6, 24).otherwise(0)
     return trips.select(
         "*",
-        F.hour("start_date").cast("double").alias("hour"),
-        iso_weekday(F.col("start_date")).cast("double").alias("weekday"),
+        (F.hour("start_date") + weekend).cast("double").alias("hour_ix"),
         F.log1p(F.greatest(F.col("duration_sec"), F.lit(0))).alias("log_duration"),
         F.when(F.col("start_station_code") == F.col("end_station_code"), 1.0).otherwise(0.0).alias("round_trip"),
         F.least(F.coalesce("next_delay", F.lit(365)), F.coalesce("prev_delay", F.lit(365)), F.lit(30)).cast("double").alias("holiday_days"),
     )
 
 
-def rider_class_model(labeled: DataFrame) -> DataFrame:
-    """Fit member-vs-casual logistic regression on 80% of labeled trips; score the held-out 20%.
+def rider_class_model(trips: DataFrame, key: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
+    """Fit member-vs-casual logistic regression on 80% of labelled trips; score all others.
 
-    ``labeled`` has clean-trip columns, holiday delays and ``cls`` in
-    ('member', 'casual'). Returns held-out rows: system, path, line_no, label,
-    prediction, p_member.
+    ``trips`` has clean-trip columns, holiday delays and ``cls``: 'member', 'casual' or
+    anything else where it is not known. Returns system, ``key``, label, prediction and
+    p_member of the held-out 20% and of the trips without a known class (label null).
     """
-    data = rider_features(labeled.where(F.col("cls").isin("member", "casual")))
-    data = data.withColumn("label", F.when(F.col("cls") == "member", 1.0).otherwise(0.0)).withColumn(
-        "held_out", _split_flag(["path", "line_no"])
-    )
+    label = F.when(F.col("cls") == "member", 1.0).when(F.col("cls") == "casual", 0.0)
+    data = rider_features(trips.withColumn("label", label))
+    data = data.withColumn("held_out", _split_flag(list(key)) | F.col("label").isNull())
+    columns = ["hour_ix", "log_duration", "round_trip", "holiday_days"]
+    stations = ["start_station_code", "end_station_code"]
+    data = materialize(data.select("system", *key, *stations, "label", "held_out", *columns))
+    for code in stations:
+        data = _station_lean(data, code)
+    leans = [f"{code}_lean" for code in stations]
+    data = materialize(data.select("system", *key, "label", "held_out", *columns, *leans))
     stages = [
         StringIndexer(inputCol="system", outputCol="system_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["system_ix", "hour_ix"], outputCols=["system_oh", "hour_oh"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["system_oh", "hour_oh", "weekday", "log_duration", "round_trip", "holiday_days"], outputCol="raw"),
+        VectorAssembler(inputCols=["system_oh", "hour_oh", *columns[1:], *leans], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
     ]
-    data = materialize(data.withColumn("hour_ix", F.col("hour")))
     model = Pipeline(stages=stages).fit(data.where(~F.col("held_out")))
     scored = model.transform(data.where(F.col("held_out")))
-    return scored.select(
-        "system", "path", "line_no", "label", "prediction",
-        vector_to_array("probability")[1].alias("p_member"),
-    )
+    return scored.select("system", *key, "label", "prediction", vector_to_array("probability")[1].alias("p_member"))
 
 
 def station_profiles(clean: DataFrame, coords: DataFrame) -> DataFrame:
@@ -178,34 +196,36 @@ def station_clusters(profiles: DataFrame, k: int = 5, seed: int = 11) -> DataFra
 MAD_SCALE = 1.4826
 
 
-def duration_anomalies(clean: DataFrame, threshold: float = 5.0, min_trips: int = 5, accuracy: int = 1000) -> DataFrame:
+def _medians(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The lower median of ``value`` per ``keys``, and the number ``n`` of values, from counted values (``times``)."""
+    each = counts.groupBy(*keys, value).agg(F.sum("times").alias("times"))
+    group = Window.partitionBy(*keys)
+    below = F.sum("times").over(group.orderBy(value)).alias("below")
+    return each.select(*keys, value, below, F.sum("times").over(group).alias("n")).where("2 * below >= n").groupBy(*keys).agg(F.min(value).alias("med"), F.first("n").alias("n"))
+
+
+def duration_anomalies(clean: DataFrame, threshold: float = 5.0, min_trips: int = 5) -> DataFrame:
     """Trips whose duration is far above the typical one for their route and time of day.
 
     Reference groups are (system, start, end, 6-hour block); groups with fewer
     than ``min_trips`` trips use (system, block). The score is
-    (duration - median) / (1.4826 * MAD) from approximate percentiles, which
-    merge partial sketches per task, so a hot route never sits in one place.
-    Trips longer than a day are always flagged. Returns the flagged trips.
+    (duration - median) / (1.4826 * MAD). Trips are first reduced to how often each
+    duration occurs, so a hot route is one row per second of duration, and all medians
+    come from that table. Trips longer than a day are always flagged. Returns the
+    flagged trips.
     """
     t = clean.where(F.col("duration_sec") >= 0).withColumn("block", (F.hour("start_date") / 6).cast("int"))
     route = ["system", "start_station_code", "end_station_code", "block"]
     wide = ["system", "block"]
+    counts = materialize(t.groupBy(*route, "duration_sec").agg(F.count(F.lit(1)).alias("times")))
 
     def stats(keys: list[str]) -> DataFrame:
-        # One row per reference group; broadcast behind a size check, so a route
-        # carrying many trips never concentrates them in one join partition.
-        med = sized_broadcast(
-            t.groupBy(*keys).agg(
-                F.percentile_approx("duration_sec", 0.5, accuracy).alias("med"), F.count(F.lit(1)).alias("n")
-            )
-        )
-        dev = t.join(med, [t[c].eqNullSafe(med[c]) for c in keys]).select(
-            *[t[c] for c in keys], F.abs(F.col("duration_sec") - F.col("med")).alias("dev")
+        med = sized_broadcast(_medians(counts, keys, "duration_sec"))
+        away = counts.join(med, [counts[c].eqNullSafe(med[c]) for c in keys]).select(
+            *[counts[c] for c in keys], F.abs(F.col("duration_sec") - F.col("med")).alias("away"), "times"
         )
-        mad = dev.groupBy(*keys).agg(F.percentile_approx("dev", 0.5, accuracy).alias("mad"))
-        return sized_broadcast(med.join(mad, [med[c].eqNullSafe(mad[c]) for c in keys]).select(
-            *[med[c] for c in keys], "med", "n", "mad"
-        ))
+        mad = _medians(away, keys, "away").drop("n").withColumnRenamed("med", "mad")
+        return sized_broadcast(med.join(mad, [med[c].eqNullSafe(mad[c]) for c in keys]).select(*[med[c] for c in keys], "med", "n", "mad"))
 
     r = stats(route).withColumnRenamed("med", "r_med").withColumnRenamed("mad", "r_mad").withColumnRenamed("n", "r_n")
     w = stats(wide).withColumnRenamed("med", "w_med").withColumnRenamed("mad", "w_mad").withColumnRenamed("n", "w_n")

@@ -41,6 +41,16 @@ def test_rider_model_no_worse_than_majority(spark, medium):
     assert 0.0 <= lo <= hi <= 1.0
 
 
+def test_rider_classes_of_stored_trips_are_learned(spark, medium):
+    got = catalog.missing_rider_classes(spark, medium)
+    known, right, members, open_ = got.agg(
+        F.count("label"), F.avg((F.col("label") == F.col("prediction")).cast("double")), F.avg("label"), F.count_if(F.col("label").isNull())
+    ).first()
+    trips = spark.read.parquet(f"{medium}/stored_trips.parquet")
+    assert open_ == trips.where("rider_class is null").count() and 0.15 < known / trips.where("rider_class is not null").count() < 0.25
+    assert right > max(members, 1 - members) + 0.05
+
+
 def test_station_clusters_cover_stations(spark, small):
     got = catalog.station_clusters(spark, small).collect()
     codes = {(r[0], r[6]) for r in brute.clean(small) if r[6] is not None}
