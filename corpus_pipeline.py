@@ -20,12 +20,24 @@ from spokewise.llm.storage import stored
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` as doc_id, text and ``row``, which holds all columns, so that no name clashes with those of a step."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    """The documents of packed rows, with the text that they have now and its length."""
+    now = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return rows.select(*(now[c].alias(c) if c in now else F.col("row")[c].alias(c) for c in rows.schema["row"].dataType.names))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that no language model accepts; the rest stay as they are."""
-    models = language.train_languages(docs)
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    found = language.predict_languages(docs.withColumn("whole_text", F.col("text")), models, keep=("whole_text", *others))
-    return found.where("accepted").withColumnRenamed("whole_text", "text").select(*docs.columns)
+    """Drops documents that no language model accepts; the rest stay as they are.
+
+    If no document names its language, all that have a letter stay. An empty table stays empty.
+    """
+    found = language.predict_languages(packed(docs), language.train_languages(docs), keep=("row",))
+    return found.where("accepted").select("row.*")
 
 
 def one_row_per_document(docs: DataFrame) -> DataFrame:
@@ -33,9 +45,9 @@ def one_row_per_document(docs: DataFrame) -> DataFrame:
     repeated = stored(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"))
     if repeated.isEmpty():
         return docs
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    row = F.struct((-F.coalesce(F.length("text"), F.lit(0))).alias("shorter"), "text", *others)
-    kept = docs.join(similar.few(repeated), "doc_id").groupBy("doc_id").agg(F.min(row).alias("row")).select("doc_id", "row.*")
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    rows = docs.select("doc_id", F.struct((-F.coalesce(F.length("text"), F.lit(0))).alias("shorter"), "text", others).alias("one"))
+    kept = rows.join(similar.few(repeated), "doc_id").groupBy("doc_id").agg(F.min("one").alias("one")).select("one.text", "one.row.*")
     rest = docs.join(similar.few(repeated), "doc_id", "left_anti")
     return stored(rest.select(*docs.columns).unionByName(kept.select(*docs.columns)))
 
@@ -46,8 +58,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Of rows with one doc_id, only the one that ``one_row_per_document`` names stays.
     """
     docs = one_row_per_document(docs)
-    left = lines.remove_lines(docs, lines.repeated_lines(docs)).withColumn("n_chars", F.length("text").cast("long"))
-    return left.where(F.length(F.trim("text")) > 0).select(*docs.columns)
+    left = lines.remove_lines(packed(docs), lines.repeated_lines(docs))
+    return unpacked(left.where(F.length(F.trim("text")) > 0))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +77,13 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps good documents, and draws low and toxic ones down to their target weights.
 
     Low text that is too scarce for its weight stays whole and falls short of it.
+    An empty table stays empty.
     """
+    if docs.isEmpty():
+        return docs
     model = mixing.train_domains(docs, labelled_domains(spark, sf_dir))
     rates = mixing.fit_rates(*mixing.domain_posteriors(docs, model), TARGET_WEIGHTS, in_full="good")
-    return mixing.draw(docs, rates.select("doc_id", "rate"))
+    return mixing.draw(packed(docs), rates.select("doc_id", "rate")).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

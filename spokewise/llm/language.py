@@ -16,14 +16,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from spokewise.llm.words import mix
 
 UNKNOWN = "und"
 ORDER = 5
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")  # vowel signs and accents belong to their letters
+_LETTER = regex.compile(r"\p{L}")
+_NOT_ASCII_LETTERS = re.compile(r"[^A-Za-z]+")
 _DISCOUNT = 0.75
 _ALPHABET = 2000.0  # letters that an unseen one is shared among
 _BLOCK = 1 << 20
@@ -31,8 +35,9 @@ _BLOCK = 1 << 20
 
 def letters_of(text: str | None) -> str:
     """The text's letters in lower case, with one space for each run of anything else; '' without letters."""
-    plain = _NOT_LETTERS.sub(" ", text or "").strip()
-    return f" {plain.lower()} " if plain else ""
+    text = text or ""
+    plain = (_NOT_ASCII_LETTERS if text.isascii() else _NOT_LETTERS).sub(" ", text).strip()
+    return f" {plain.lower()} " if plain and _LETTER.search(plain) else ""
 
 
 def gram_codes(plain: str, order: int) -> np.ndarray:
@@ -74,7 +79,7 @@ class LanguageModels:
     limits: np.ndarray | None = None
 
     def costs_of(self, text: str | None) -> tuple[np.ndarray | None, int]:
-        """Mean cost per character in each language, and the number of characters; None without letters."""
+        """Mean cost per character in each language, and the number of characters; None and 0 without letters."""
         plain = letters_of(text)
         if not plain:
             return None, 0
@@ -169,12 +174,13 @@ def train_languages(labelled: DataFrame, texts_per_language: int = 1500, toleran
     used whole: this bounds the model and the work of fitting it. One in five of
     them is kept aside to calibrate rejection: a text is accepted while its cost
     per character is at most ``tolerance`` times the highest cost seen for texts
-    of its language and length. Raises ``ValueError`` without a usable row.
+    of its language and length. Without a usable row there are no models, and
+    nothing can be told apart or rejected.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     share = {r.lang: min(1.0, texts_per_language / r.n) for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not share:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModels([], [], [], [])
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     rate = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")]
     picked = labelled.where(place < rate).withColumn("aside", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0)
@@ -206,7 +212,7 @@ def train_languages(labelled: DataFrame, texts_per_language: int = 1500, toleran
     code, context, tail = (counted.column(c).to_numpy().view(np.uint64) for c in ("code", "context", "tail"))
     languages = sorted(set(lang[size == 1].tolist()))
     if not languages:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModels([], [], [], [])
     levels = []
     for k in range(1, ORDER + 1):
         level = {}
@@ -236,7 +242,7 @@ def predict_languages(docs: DataFrame, models: LanguageModels, keep: tuple[str,
     ``score`` is the winner's share of the likelihood per word-length run of
     characters, from 0 to 1; ``cost`` its cross-entropy per character in nats.
     Null texts and texts without letters give ``und``, score 0 and are not
-    accepted. Equal costs go to the first language in alphabetical order.
+    accepted. Without models all others give ``und`` too, but are accepted. Equal costs go to the first language in alphabetical order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
@@ -245,8 +251,10 @@ def predict_languages(docs: DataFrame, models: LanguageModels, keep: tuple[str,
         for batch in batches:
             names, scores, costs, sizes, accepted = [], [], [], [], []
             for text in batch.column(1):
-                cost, size = models.costs_of(text.as_py())
-                if cost is None:
+                cost, size = models.costs_of(text.as_py()) if models.languages else (None, len(letters_of(text.as_py())))
+                if cost is None and size:
+                    found = UNKNOWN, 0.0, None, size, True
+                elif cost is None:
                     found = UNKNOWN, 0.0, None, 0, False
                 else:
                     best = int(cost.argmin())
@@ -259,5 +267,6 @@ def predict_languages(docs: DataFrame, models: LanguageModels, keep: tuple[str,
             yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], *made], [*out_names])
 
     out_names = ["doc_id", *keep, "lang_pred", "score", "cost", "characters", "accepted"]
-    kinds = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in ("doc_id", *keep))
-    return docs.select("doc_id", "text", *keep).mapInArrow(run, f"{kinds}lang_pred string, score double, cost double, characters bigint, accepted boolean")
+    made = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("cost", DoubleType()), StructField("characters", LongType()), StructField("accepted", BooleanType())]
+    kinds = StructType([docs.schema["doc_id"], *(docs.schema[c] for c in keep), *made])
+    return docs.select("doc_id", "text", *keep).mapInArrow(run, kinds)
