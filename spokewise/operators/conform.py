@@ -157,7 +157,13 @@ class TripBase:
 
     def conformed(self, extras: list[str] | tuple[str, ...] = ()) -> DataFrame:
         """The typed trip table, one row per data line, with optional extra columns by name."""
-        return self.records().select(*CONFORMED_TRIP_COLUMNS, *[text_field(c).alias(c) for c in extras])
+        if not extras:
+            return self.records().select(*CONFORMED_TRIP_COLUMNS)
+        # One expression for all further columns keeps the generated code small enough to compile.
+        place = lambda name: F.array_position("names", name).cast("int") - 1
+        values = F.transform(F.array(*map(F.lit, extras)), lambda name: T.null_token(F.get("fields", place(name))))
+        rows = self.records().select(*CONFORMED_TRIP_COLUMNS, values.alias("_values"))
+        return rows.select(*CONFORMED_TRIP_COLUMNS, *[F.get("_values", F.lit(i)).alias(c) for i, c in enumerate(extras)])
 
     def quarantine(self) -> DataFrame:
         """Records that cannot be used, with the first reason that applies."""
