@@ -22,7 +22,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.components import components
@@ -145,6 +146,49 @@ def _with_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     return stored(found.join(mixed, "signature"))
 
 
+def _differences(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """What tells each document of ``spokes`` (doc_id, hub) from its hub: the shingles that only one of both has."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part, found, linked = batch.slice(at, 500), [], []
+                for x, y in zip(part.column(2), part.column(3), strict=True):
+                    x, y = x.values.to_numpy(), y.values.to_numpy()
+                    found.append(np.setxor1d(x, y, assume_unique=True))
+                    linked.append(len(found[-1]) * (100 + percent) <= (len(x) + len(y)) * (100 - percent))
+                ends = pa.array(np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32))
+                columns = [pc.list_value_length(part.column(2)), pa.array(linked, pa.bool_()), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found)))]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], *columns], ["hub", "doc_id", "size", "linked", "unlike"])
+
+    own = sets.join(few(stored(spokes)), "doc_id").select("hub", "doc_id", F.col("shingles").alias("x"))
+    both = own.join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("y")), "hub")
+    return both.select("hub", "doc_id", "x", "y").mapInArrow(compare, "hub bigint, doc_id bigint, size int, linked boolean, unlike array<bigint>")
+
+
+def _pairs_by_difference(unlike: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of documents around one hub that may be linked and would join two groups.
+
+    Two similar documents of which one is not similar to the hub differ from it in
+    some of the same shingles. So only documents that share such a difference meet,
+    and the places it takes among their differences, rarest first, bound how many
+    they can share: near copies with changes of their own never form pairs.
+    """
+    roots = few(components(links)).withColumnRenamed("id", "doc_id")
+    found = unlike.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    mixed = found.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("hub")
+    found = stored(found.join(few(stored(mixed)), "hub").select("hub", "doc_id", "root", "size", F.size("unlike").alias("differ"), "unlike"))
+    single = found.select("hub", "doc_id", "root", "size", "differ", F.explode("unlike").alias("shingle"))
+    often = single.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 1")
+    ordered = single.join(often, ["hub", "shingle"]).groupBy("hub", "doc_id", "root", "size", "differ").agg(F.array_sort(F.collect_list(F.struct("n", "shingle", (F.col("low") < F.col("high")).alias("mixed")))).alias("met"))
+    placed = ordered.select("hub", "doc_id", "root", "size", "differ", F.size("met").alias("n_met"), F.posexplode("met").alias("at", "one")).where("one.mixed")
+    placed = stored(placed.select("hub", "one.shingle", "doc_id", "root", "size", "differ", (F.col("n_met") - F.col("at")).alias("rest")))
+    other = placed.select("hub", "shingle", *(F.col(c).alias(f"{c}_2") for c in ("doc_id", "root", "size", "differ", "rest")))
+    needed = (F.col("differ") + F.col("differ_2")) * (100 + percent) - (F.col("size") + F.col("size_2")) * (100 - percent)
+    able = (F.col("root") != F.col("root_2")) & (F.col("doc_id") < F.col("doc_id_2")) & (F.least("rest", "rest_2") * 2 * (100 + percent) >= needed)
+    return placed.join(other, ["hub", "shingle"]).where(able).select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct()
+
+
 def _shared_shingles(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """``(doc_id, shared)``: how many shingles of a document occur in another of ``docs`` too."""
     inside = sets.join(few(docs), "doc_id").select("doc_id", F.explode("shingles").alias("shingle"))
@@ -217,21 +261,16 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     by_hub = able.join(typical, "signature").where("doc_id <> hub").groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("n"))
     links = stored(links.unionByName(_similar(by_hub.groupBy(F.col("doc_id").alias("a")).agg(most("hub").alias("b")), sets, percent)))
 
-    # the rest one by one, where a link is possible and would join two groups
+    # the rest by what tells them from the most typical document of their segments
     apart = _with_groups(able.select("doc_id", "signature", "n_shingles", "shared"), links)
-    other = apart.select("signature", *(F.col(c).alias(f"{c}_2") for c in ("doc_id", "root", "n_shingles", "shared")))
-    pairs = apart.join(other, "signature").where(_may_link(percent)).select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct()
-    links = links.unionByName(_similar(pairs, sets, percent))
+    typical = apart.groupBy("signature").agg(F.min_by("doc_id", F.struct(F.col("n_shingles") - F.col("shared"), "doc_id")).alias("hub"))
+    spokes = apart.join(typical, "signature").where("doc_id <> hub").select("doc_id", "hub").distinct()
+    unlike = stored(_differences(spokes, sets, percent))
+    links = stored(links.unionByName(unlike.where("linked").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))))
+    links = links.unionByName(_similar(_pairs_by_difference(unlike, links, percent), sets, percent))
 
     links = stored(links)
-    discard(sets, members, able)
+    discard(sets, members, able, unlike)
     roots = components(links).select(F.col("id").alias("class_id"), "root")
     groups = classes.join(roots, "class_id", "left").select(*key, F.coalesce("root", "class_id").alias("component_id"))
     return sizes.join(groups, key, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-
-
-def _may_link(percent: int) -> Column:
-    """Different groups, and enough shared shingles on both sides for the overlap that a link needs."""
-    needed = (F.col("n_shingles") + F.col("n_shingles_2")) * percent
-    overlap = F.least("shared", "shared_2", "n_shingles", "n_shingles_2") * (100 + percent)
-    return (F.col("root") != F.col("root_2")) & (F.col("doc_id") < F.col("doc_id_2")) & (overlap >= needed)
