@@ -1,9 +1,10 @@
 """Removal of lines that repeat or nearly repeat an earlier line, by an exact set-similarity join.
 
 A line is the set of its words. Words are ordered by how rare they are in the whole
-corpus, and two similar lines must share a word among their first few: only lines
-that meet there, of fitting lengths and at fitting positions, are compared. Words
-that occur once in the corpus cannot meet and are left out. A sketch of 128 bits
+corpus, and two similar lines must have two neighbours in this order in common among
+their first few: only lines that meet there are compared. Single words would bring
+together many more lines, and ever more as the corpus grows. Words that occur once in
+the corpus cannot meet and are left out. A sketch of 128 bits
 holds the parity of a line's words: two lines differ in at least as many words as
 their sketches in bits, which settles most comparisons without the words.
 
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.llm.similar import few
@@ -135,23 +136,37 @@ def _may_differ(size: np.ndarray | Column, percent: int) -> np.ndarray | Column:
     return size * 100 >= (size + 1) * percent
 
 
-def _may_match(percent: int) -> Column:
-    """Length and position filters for two lines that share a word at positions ``at`` and ``at_2``."""
-    left = F.least(F.col("size") - F.col("at"), F.col("size_2") - F.col("at_2"))
-    return left * (100 + percent) >= (F.col("size") + F.col("size_2")) * percent
+def meeting_keys(tokens: np.ndarray, at: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """What lines meet by: a key for every word and whether it is needed. ``at`` is a word's place in its own set.
+
+    With a words of its own and b that the other has more, a set misses at most 2a + b of
+    the other's pairs of neighbours, so one of its first 2a + b + 1 pairs is in both sets.
+    Below 75 % similar sets may have no such pair; there the words themselves are keys.
+    """
+    own = np.repeat(sizes, sizes)
+    if percent < 75:
+        return tokens, (at < own - (own * percent + 99) // 100 + 1) & (tokens >> np.uint64(_HASH_BITS) > 0)
+    after = np.append(tokens[1:], np.uint64(0))
+    first = (at < own * (100 - percent) * 2 // 100 + 1) & (at + 1 < own)
+    return mix(tokens, 17) + mix(after, 18), first & (np.minimum(tokens, after) >> np.uint64(_HASH_BITS) > 0)
+
+
+def _sketches_allow(percent: int) -> Column:
+    """Whether the sketches of two lines, the columns of one ending in ``_2``, leave the similarity possible."""
+    apart = F.bit_count(F.col("left").bitwiseXOR(F.col("left_2"))) + F.bit_count(F.col("right").bitwiseXOR(F.col("right_2")))
+    return apart * (100 + percent) <= (F.col("size") + F.col("size_2")) * (100 - percent)
 
 
 def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs (early, late) whose sketches leave the similarity possible."""
     late = sketches.select(F.col("id").alias("late"), "size", "left", "right").join(few(stored(pairs)), "late")
     both = late.join(sketches.select(F.col("id").alias("early"), *(F.col(c).alias(f"{c}_2") for c in ("size", "left", "right"))), "early")
-    apart = F.bit_count(F.col("left").bitwiseXOR(F.col("left_2"))) + F.bit_count(F.col("right").bitwiseXOR(F.col("right_2")))
-    return both.where(apart * (100 + percent) <= (F.col("size") + F.col("size_2")) * (100 - percent)).select("early", "late")
+    return both.where(_sketches_allow(percent)).select("early", "late")
 
 
-def _matching(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, rarity: Broadcast, percent: int, ids: LineIds) -> DataFrame:
+def _matching(pairs: DataFrame, docs: DataFrame, rarity: Broadcast, percent: int, ids: LineIds) -> DataFrame:
     """The later lines of the pairs (early, late) whose sets reach the similarity."""
-    pairs = stored(_near(pairs, sketches, percent))
+    pairs = stored(pairs)
     wanted = pairs.select(F.col("early").alias("id")).unionByName(pairs.select(F.col("late").alias("id"))).distinct()
     by_doc = stored(wanted.select(*ids.split("id")).groupBy("doc_id").agg(F.collect_list("line").alias("wanted")))
 
@@ -202,40 +217,40 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                     prefix = sizes - (sizes * percent + 99) // 100 + 1
                     use = (at < np.repeat(prefix, sizes)) & (tokens >> np.uint64(_HASH_BITS) > 0)
                     ok = np.logical_or.reduceat(use, first)
-                    use &= np.repeat(_may_differ(sizes, percent), sizes)
+                    keys, use = meeting_keys(tokens, at, sizes, percent)
+                    use &= np.repeat(ok & _may_differ(sizes, percent), sizes)
                     kept = np.add.reduceat(use, first, dtype=np.int64)
                     owner = np.searchsorted(begins, lines[ok], "right") - 1
                     ends = pa.array(np.concatenate([[0], np.cumsum(kept[ok])]).astype(np.int32))
                     columns = [docs[rows][owner], lines[ok] - begins[owner], sizes[ok].astype(np.int32), as_signed(digest[ok]), *(half[ok] for half in parity(tokens, first))]
-                    lists = [pa.ListArray.from_arrays(ends, pa.array(as_signed(tokens[use]))), pa.ListArray.from_arrays(ends, pa.array(at[use].astype(np.int32)))]
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *lists], ["doc_id", "line", "size", "digest", "left", "right", "words", "places"])
+                    lists = pa.ListArray.from_arrays(ends, pa.array(as_signed(keys[use])))
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], ["doc_id", "line", "size", "digest", "left", "right", "keys"])
 
-    schema = "doc_id bigint, line bigint, size int, digest bigint, left bigint, right bigint, words array<bigint>, places array<int>"
+    schema = "doc_id bigint, line bigint, size int, digest bigint, left bigint, right bigint, keys array<bigint>"
     lines = stored(docs.mapInArrow(profile, schema))
     ids = LineIds.of(lines)
-    numbered = lines.select(ids.number().alias("id"), "size", "digest", "words", "places")
+    numbered = lines.select(ids.number().alias("id"), "size", "digest", "keys")
     sketches = stored(lines.where(_may_differ(F.col("size"), percent)).select(ids.number().alias("id"), "size", "left", "right"))
     again = stored(numbered.groupBy("digest", "size").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     repeats = F.coalesce(F.col("id") != F.col("first"), F.lit(False))
     marked = numbered.join(few(again), ["digest", "size"], "left")
     copies = stored(marked.where(repeats).select("id"))
 
-    place = F.struct("size", F.col("w.places").alias("at"))
-    met = marked.where(~repeats).select("id", "size", F.explode(F.arrays_zip("words", "places")).alias("w")).select("id", F.col("w.words").alias("word"), place.alias("place"))
-    met = met.select("id", "word", (F.col("place.size").cast("long") * 2**31 + F.col("place.at")).alias("place"))
-    hubs = met.groupBy("word").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
-    met = stored(met.join(hubs, "word"))
+    group = Window.partitionBy("key")
+    met = marked.where(~repeats).select("id", F.explode("keys").alias("key"))
+    met = stored(met.select("id", "key", F.min("id").over(group).alias("hub"), F.max("id").over(group).alias("last")).where("hub < last").drop("last"))
     shared = met.where("id <> hub").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("n"))
-    late = _matching(shared.groupBy(F.col("id").alias("late")).agg(F.max_by("hub", "n").alias("early")), sketches, docs, rarity, percent, ids)
+    by_hub = shared.groupBy(F.col("id").alias("late")).agg(F.max_by("hub", "n").alias("early"))
+    late = _matching(_near(by_hub, sketches, percent), docs, rarity, percent, ids)
     discard(lines, again)
 
     # lines that their hub does not settle, against every earlier line they meet
-    size, at = F.expr("cast(place div 2147483648 as int)"), F.expr("cast(place % 2147483648 as int)")
-    left = met.where("id <> hub").join(few(late.select(F.col("late").alias("id"))), "id", "left_anti").select("word", "id", size.alias("size"), at.alias("at"))
-    other = met.select("word", F.col("id").alias("early"), size.alias("size_2"), at.alias("at_2"))
-    pairs = left.join(other, "word").where((F.col("early") < F.col("id")) & _may_match(percent)).select("early", F.col("id").alias("late")).distinct()
-    near = _matching(pairs, sketches, docs, rarity, percent, ids)
-    discard(met, sketches)
+    known = stored(met.join(sketches, "id"))
+    left = known.where("id <> hub").join(few(late.select(F.col("late").alias("id"))), "id", "left_anti").drop("hub")
+    other = known.select("key", F.col("id").alias("early"), *(F.col(c).alias(f"{c}_2") for c in ("size", "left", "right")))
+    pairs = left.join(other, "key").where((F.col("early") < F.col("id")) & _sketches_allow(percent)).select("early", F.col("id").alias("late")).distinct()
+    near = _matching(pairs, docs, rarity, percent, ids)
+    discard(met, known, sketches)
     return copies.unionByName(late.unionByName(near).distinct().withColumnRenamed("late", "id")).select(*ids.split("id"))
 
 

@@ -115,6 +115,36 @@ def test_repeated_passages_are_cut(docs, no_docs, texts):
     assert passages.remove_passages(no_docs, passages.repeated_passages(no_docs)).count() == 0
 
 
+def _keys(words, percent):
+    """The keys by which lines with these sets of words meet."""
+    sizes = np.array([len(w) for w in words])
+    at = np.concatenate([np.arange(n) for n in sizes])
+    keys, use = lines.meeting_keys(np.concatenate([np.sort(w) for w in words]), at, sizes, percent)
+    return [set(k[u].tolist()) for k, u in zip(np.split(keys, np.cumsum(sizes)[:-1]), np.split(use, np.cumsum(sizes)[:-1]), strict=True)]
+
+
+@pytest.mark.parametrize("percent", [50, 75, 80, 90])
+def test_similar_lines_meet(percent):
+    rng = np.random.default_rng(percent)
+    met = 0
+    for _ in range(3000):
+        both = int(rng.integers(1, 60))
+        differ = both * (100 - percent) // percent
+        own = int(rng.integers(0, differ + 1))
+        words = rng.permutation(np.unique(rng.integers(1 << 44, 1 << 49, both + differ, dtype=np.uint64)))
+        if differ and len(words) == both + differ:
+            left, right = _keys([words[: both + own], np.concatenate([words[:both], words[both + own :]])], percent)
+            assert left & right
+            met += 1
+    assert met > 1000
+
+
+def test_lines_with_single_words_in_common_do_not_meet():
+    words = np.arange(1, 41, dtype=np.uint64) << np.uint64(44)
+    left, right = _keys([words[:20], np.concatenate([words[:20:4], words[20:35]])], 80)
+    assert left and right and not left & right
+
+
 def test_lines_like_an_earlier_one_go(docs, no_docs, texts):
     before, want = [], set()
     for i, t in texts.items():
