@@ -6,7 +6,9 @@ import os
 import pytest
 
 import brute
+from fixtures import enrich_case
 from spokewise import catalog
+from spokewise.operators.conform import TripBase
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -89,3 +91,9 @@ def test_trip_quarantine_matches_plain_reader(spark, folder):
             want.append((r[2], r[3], reason, r[10]))
     got = sorted(tuple(r) for r in catalog.trip_quarantine(spark, folder).collect())
     assert got == sorted(want) and got
+
+
+def test_filters_do_not_parse_trips_again(spark):
+    clean = TripBase(enrich_case(spark)).clean()
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert sorted(r["line_no"] for r in clean.collect()) == [1, 2, 3]
