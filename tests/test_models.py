@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from fixtures import enrich_case
 from spokewise import catalog
 
 
@@ -93,3 +94,13 @@ def test_duration_anomalies_restated(spark, small):
             want.add((r[2], r[3]))
     got = {(r["path"], r["line_no"]) for r in catalog.duration_anomalies(spark, small).collect()}
     assert got == want
+
+
+def test_station_clusters_parse_trips_once(spark, tmp_path, monkeypatch):
+    for name, table in enrich_case(spark).overrides.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    seen, profiles = [], catalog.ML.station_profiles
+    monkeypatch.setattr(catalog.ML, "station_profiles", lambda clean, coords: seen.append(clean) or profiles(clean, coords))
+    rows = catalog.station_clusters(spark, str(tmp_path)).collect()
+    assert sorted((r["code"], r["n"]) for r in rows) == [("1", 1), ("2", 1), ("99", 1)]
+    assert "split(" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
