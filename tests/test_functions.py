@@ -21,6 +21,11 @@ def test_split_csv_quotes_and_empty_fields(spark):
     assert got == [["a", 'b,"c"', "", "d"], ["x", ""], ["plain", "line"], ["multi\nline", "2"], [""]]
 
 
+def test_split_csv_long_quoted_field(spark):
+    long = 'a, ""b"" ' * 20_000
+    assert one_col(spark, [f'1,"{long}",2', '"a""b"c,"open'], T.split_csv) == [["1", long.replace('""', '"'), "2"], ['a"b', '"open']]
+
+
 def test_null_tokens_exact(spark):
     got = one_col(spark, ["", "NULL", "NA", "N/A", " NA", "na", "x"], T.null_token)
     assert got == [None, None, None, None, " NA", "na", "x"]
@@ -46,6 +51,7 @@ def test_normalize_and_alias(spark):
         ("2021-07-01 06:00:07.9010", dt.datetime(2021, 7, 1, 6, 0, 7, 901000)),
         ("2021-07-01T06:00:07-04:00", dt.datetime(2021, 7, 1, 6, 0, 7)),
         ("2021-07-01T06:00:07Z", dt.datetime(2021, 7, 1, 6, 0, 7)),
+        ("2021-07-01T6:00:07.5", dt.datetime(2021, 7, 1, 6, 0, 7, 500000)),
         ("2021-07-01 06:00:07.123456789", dt.datetime(2021, 7, 1, 6, 0, 7, 123456)),
         ("1/2/2021 0:03", dt.datetime(2021, 1, 2, 0, 3)),
         ("3/14/2021 2:30", dt.datetime(2021, 3, 14, 2, 30)),
