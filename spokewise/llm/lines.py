@@ -10,19 +10,21 @@ their sketches in bits, which settles most comparisons without the words.
 
 Equal lines are settled by one small row each, and lines of so few words that any
 other word makes them unlike need nothing more. The rest are first compared with the
-earliest line they meet, which settles groups of near copies without comparing
-their members with each other.
+likeliest of the earlier lines they meet, by their sketches. That settles groups of
+near copies without comparing the words of all their members with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.similar import few
@@ -34,6 +36,8 @@ _CHUNK = 1 << 15
 _LINES = 1 << 14  # lines handled at a time
 _HASH_BITS = 44
 _FLUSH = 1 << 22
+_REACH = 512  # earlier lines of one key that a line is compared with at first
+_SHARES = 4  # parts of the keys that are shuffled one after the other, to bound the disk they take
 
 
 def _bucket(words: np.ndarray) -> np.ndarray:
@@ -141,13 +145,16 @@ def meeting_keys(tokens: np.ndarray, at: np.ndarray, sizes: np.ndarray, percent:
 
     With a words of its own and b that the other has more, a set misses at most 2a + b of
     the other's pairs of neighbours, so one of its first 2a + b + 1 pairs is in both sets.
+    Words that occur once in the corpus come first and are among the a, but part only one
+    pair each, which is no key: every one of them leaves one pair less to look at.
     Below 75 % similar sets may have no such pair; there the words themselves are keys.
     """
     own = np.repeat(sizes, sizes)
     if percent < 75:
         return tokens, (at < own - (own * percent + 99) // 100 + 1) & (tokens >> np.uint64(_HASH_BITS) > 0)
     after = np.append(tokens[1:], np.uint64(0))
-    first = (at < own * (100 - percent) * 2 // 100 + 1) & (at + 1 < own)
+    single = np.add.reduceat(tokens >> np.uint64(_HASH_BITS) == 0, np.cumsum(sizes) - sizes, dtype=np.int64)
+    first = (at < own * (100 - percent) * 2 // 100 + 1 - np.repeat(single, sizes)) & (at + 1 < own)
     return mix(tokens, 17) + mix(after, 18), first & (np.minimum(tokens, after) >> np.uint64(_HASH_BITS) > 0)
 
 
@@ -157,11 +164,51 @@ def _sketches_allow(percent: int) -> Column:
     return apart * (100 + percent) <= (F.col("size") + F.col("size_2")) * (100 - percent)
 
 
-def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs (early, late) whose sketches leave the similarity possible."""
-    late = sketches.select(F.col("id").alias("late"), "size", "left", "right").join(few(stored(pairs)), "late")
-    both = late.join(sketches.select(F.col("id").alias("early"), *(F.col(c).alias(f"{c}_2") for c in ("size", "left", "right"))), "early")
-    return both.where(_sketches_allow(percent)).select("early", "late")
+def _earlier(entries: DataFrame, percent: int) -> DataFrame:
+    """The likeliest earlier line ``early`` of each line ``late``, for every key of ``entries`` where there is one.
+
+    ``more`` tells that the line may be similar to others there too, or that the key
+    has more lines than the ``_REACH`` before it. ``apart`` is small for similar lines.
+    """
+    kind = entries.schema["id"].dataType.simpleString()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, cut = None, False
+        for batch in batches:
+            old = held.num_rows if held else 0
+            rows = pa.concat_batches([held, batch]) if held else batch
+            if not rows.num_rows:
+                continue
+            key, size = rows.column("key").to_numpy(), rows.column("size").to_numpy()
+            left, right = (rows.column(c).to_numpy().view(np.uint64) for c in ("left", "right"))
+            ids, place = rows.column("id"), np.arange(len(key))
+            line = np.append(0, np.cumsum(pc.not_equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)))
+            begin = np.maximum.accumulate(np.where(np.append(True, key[1:] != key[:-1]), place, 0))
+            early, apart, more = np.full(len(key), -1), np.full(len(key), np.inf), (begin == 0) & cut
+            late, step = place[old:][begin[old:] < place[old:]], 1
+            while len(late):
+                other = late - step
+                bits = np.bitwise_count(left[late] ^ left[other]).astype(np.int64) + np.bitwise_count(right[late] ^ right[other])
+                share = np.where(line[late] == line[other], np.inf, bits * (100 + percent) / ((size[late] + size[other]) * (100 - percent)))
+                met = share <= 1
+                at = late[met]
+                more[at] |= early[at] >= 0
+                nearer = share[met] < apart[at]
+                early[at[nearer]], apart[at[nearer]] = other[met][nearer], share[met][nearer]
+                more[late[share <= 0.5]] = True
+                step += 1
+                late = late[(share > 0.5) & (late - begin[late] >= step)]
+                if step > _REACH:
+                    more[late] = True
+                    break
+            found = place[old:][(early[old:] >= 0) | more[old:]]
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(found)), ids.take(pa.array(early[found], mask=early[found] < 0)), pa.array(apart[found]), pa.array(more[found])], ["late", "early", "apart", "more"])
+            first = max(int(begin[-1]), len(key) - _REACH)
+            cut = first > begin[-1] or (cut and begin[-1] == 0)
+            held = rows.slice(first)
+
+    ordered = entries.repartition("key").sortWithinPartitions("key", "id")
+    return ordered.mapInArrow(compare, f"late {kind}, early {kind}, apart double, more boolean")
 
 
 def _matching(pairs: DataFrame, docs: DataFrame, rarity: Broadcast, percent: int, ids: LineIds) -> DataFrame:
@@ -229,28 +276,27 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     schema = "doc_id bigint, line bigint, size int, digest bigint, left bigint, right bigint, keys array<bigint>"
     lines = stored(docs.mapInArrow(profile, schema))
     ids = LineIds.of(lines)
-    numbered = lines.select(ids.number().alias("id"), "size", "digest", "keys")
-    sketches = stored(lines.where(_may_differ(F.col("size"), percent)).select(ids.number().alias("id"), "size", "left", "right"))
+    numbered = lines.select(ids.number().alias("id"), "size", "digest", "left", "right", "keys")
     again = stored(numbered.groupBy("digest", "size").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    repeats = F.coalesce(F.col("id") != F.col("first"), F.lit(False))
     marked = numbered.join(few(again), ["digest", "size"], "left")
+    repeats = F.coalesce(F.col("id") != F.col("first"), F.lit(False))
     copies = stored(marked.where(repeats).select("id"))
-
-    group = Window.partitionBy("key")
-    met = marked.where(~repeats).select("id", F.explode("keys").alias("key"))
-    met = stored(met.select("id", "key", F.min("id").over(group).alias("hub"), F.max("id").over(group).alias("last")).where("hub < last").drop("last"))
-    shared = met.where("id <> hub").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("n"))
-    by_hub = shared.groupBy(F.col("id").alias("late")).agg(F.max_by("hub", "n").alias("early"))
-    late = _matching(_near(by_hub, sketches, percent), docs, rarity, percent, ids)
-    discard(lines, again)
-
-    # lines that their hub does not settle, against every earlier line they meet
-    known = stored(met.join(sketches, "id"))
-    left = known.where("id <> hub").join(few(late.select(F.col("late").alias("id"))), "id", "left_anti").drop("hub")
-    other = known.select("key", F.col("id").alias("early"), *(F.col(c).alias(f"{c}_2") for c in ("size", "left", "right")))
-    pairs = left.join(other, "key").where((F.col("early") < F.col("id")) & _sketches_allow(percent)).select("early", F.col("id").alias("late")).distinct()
+    entries = marked.where(~repeats).select("id", "size", "left", "right", F.explode("keys").alias("key"))
+
+    # every line against the likeliest of the earlier lines it meets, a share of the keys at a time
+    shares = [entries.where(F.pmod("key", F.lit(_SHARES)) == n) for n in range(_SHARES)]
+    met = [stored(_earlier(share, percent)) for share in shares]
+    nearest = stored(reduce(DataFrame.unionByName, met).groupBy("late").agg(F.min_by("early", "apart").alias("early"), (F.bool_or("more") | (F.min("early") < F.max("early"))).alias("more")))
+    discard(*met)
+    late = _matching(nearest.where("early is not null").select("early", "late"), docs, rarity, percent, ids)
+
+    # lines that this does not settle, against all earlier lines they meet
+    unsettled = stored(nearest.where("more").select(F.col("late").alias("id")).join(few(late.select(F.col("late").alias("id"))), "id", "left_anti"))
+    left = stored(entries.join(few(unsettled), "id"))
+    other = entries.select("key", F.col("id").alias("early"), *(F.col(c).alias(f"{c}_2") for c in ("size", "left", "right")))
+    pairs = other.join(few(left), "key").where((F.col("early") < F.col("id")) & _sketches_allow(percent)).select("early", F.col("id").alias("late")).distinct()
     near = _matching(pairs, docs, rarity, percent, ids)
-    discard(met, known, sketches)
+    discard(lines, again, nearest, unsettled, left)
     return copies.unionByName(late.unionByName(near).distinct().withColumnRenamed("late", "id")).select(*ids.split("id"))
 
 

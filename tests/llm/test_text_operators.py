@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from spokewise.llm import bpe, chat, exact, imatch, language, licenses, lines, mixing, passages, similar
+from spokewise.llm import bpe, chat, exact, imatch, language, licenses, lines, mixing, passages, similar, storage
 from spokewise.llm.queries import tokenizer_definition
 
 WHITE = r"[\x20\x09-\x0D]"
@@ -139,6 +139,19 @@ def test_similar_lines_meet(percent):
     assert met > 1000
 
 
+@pytest.mark.parametrize("single", range(5))
+def test_similar_lines_with_words_of_their_own_meet(single):
+    """Words that occur once have no rarity above 0 and come first in a line."""
+    rng = np.random.default_rng(single)
+    for _ in range(500):
+        both = rng.choice(1 << 20, 16, replace=False).astype(np.uint64) + np.uint64(1 << 44)
+        own = rng.choice(1 << 20, 4, replace=False).astype(np.uint64) + np.uint64(1 << 45)
+        own[:single] -= np.uint64(1 << 45)
+        left, right = _keys([np.concatenate([both, own]), both], 80)
+        assert left & right
+        assert len(left) <= 9 - 2 * single
+
+
 def test_lines_with_single_words_in_common_do_not_meet():
     words = np.arange(1, 41, dtype=np.uint64) << np.uint64(44)
     left, right = _keys([words[:20], np.concatenate([words[:20:4], words[20:35]])], 80)
@@ -161,6 +174,40 @@ def test_lines_like_an_earlier_one_go(docs, no_docs, texts):
     assert lines.repeated_lines(no_docs).count() == 0
 
 
+def test_lines_of_one_key_may_outnumber_those_compared_at_first(spark, monkeypatch):
+    monkeypatch.setattr(lines, "_REACH", 3)
+    rng = np.random.default_rng(5)
+    texts = [" ".join([*(f"same{k}" for k in range(12)), *(f"w{k}" for k in rng.choice(9, 4, replace=False))]) for _ in range(60)]
+    want, before = set(), []
+    for i, text in enumerate(texts):
+        words = set(text.split())
+        if any(100 * len(words & other) >= 90 * len(words | other) for other in before):
+            want.add(i)
+        before.append(words)
+    assert 0 < len(want) < 60
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), 90).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r.doc_id for r in found} == want
+
+
+def test_lines_of_a_repeated_row_are_not_their_own_copies(spark):
+    text = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, f"{text} more"), (3, "more or less")], "doc_id bigint, text string")
+    assert {tuple(r) for r in lines.repeated_lines(docs).collect()} == {(2, 0)}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    table = storage.stored(spark.range(1000).repartition(5, "id"))
+    assert disk.getAllFiles().size() <= before
+    assert table.count() == 1000
+    storage.discard(table)
+
+
 def test_long_lists_of_lines_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(similar, "_SMALL_ROWS", 10)
     docs = spark.createDataFrame([(1, "a\n" * 20)], "doc_id bigint, text string")
